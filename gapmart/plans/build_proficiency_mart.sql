@@ -1,0 +1,2 @@
+WITH {layers}
+SELECT * FROM mart

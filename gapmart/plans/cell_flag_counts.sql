@@ -1,0 +1,6 @@
+WITH {layers}
+SELECT school_year, subject, count(*) AS n_cells,
+       count(*) FILTER (WHERE NOT is_suppressed) AS n_observed,
+       count(*) FILTER (WHERE is_explicitly_suppressed) AS n_explicit,
+       count(*) FILTER (WHERE is_structurally_suppressed) AS n_structural
+FROM int_school_subject_grade GROUP BY school_year, subject

@@ -1,0 +1,8 @@
+WITH {layers}
+SELECT 'subject' AS column_name, subject AS value, count(*) AS n_rows
+FROM mart WHERE subject IS NOT NULL AND subject NOT IN ('ELA', 'Math') GROUP BY subject
+UNION ALL
+SELECT 'suppression_flag', suppression_flag, count(*) FROM mart
+WHERE suppression_flag IS NOT NULL
+  AND suppression_flag NOT IN ('Complete', 'Partial', 'Severely Suppressed', 'No Data')
+GROUP BY suppression_flag

@@ -1,0 +1,10 @@
+WITH {layers}
+SELECT 'stg_enrollment' AS layer, 'school_code' AS column_name,
+       count(*) FILTER (WHERE school_code IS NULL) AS n_null,
+       count(*) FILTER (WHERE school_code IS NULL) = 0 AS passed FROM stg_enrollment
+UNION ALL SELECT 'mart', 'school_code', count(*) FILTER (WHERE school_code IS NULL),
+       count(*) FILTER (WHERE school_code IS NULL) = 0 FROM mart
+UNION ALL SELECT 'mart', 'subject', count(*) FILTER (WHERE subject IS NULL),
+       count(*) FILTER (WHERE subject IS NULL) = 0 FROM mart
+UNION ALL SELECT 'mart', 'suppression_flag', count(*) FILTER (WHERE suppression_flag IS NULL),
+       count(*) FILTER (WHERE suppression_flag IS NULL) = 0 FROM mart

@@ -1,0 +1,7 @@
+WITH {layers}
+, c AS (
+    SELECT count(*) FILTER (WHERE suppression_flag = 'No Data' AND pct_proficient IS NOT NULL) AS a,
+           count(*) FILTER (WHERE suppression_flag <> 'No Data' AND pct_proficient IS NULL) AS b
+    FROM mart)
+SELECT 'no_data_with_rate' AS direction, a AS n_violations, a = 0 AS passed FROM c
+UNION ALL SELECT 'rate_missing_not_no_data', b, b = 0 FROM c

@@ -1,0 +1,4 @@
+WITH {layers}
+SELECT school_year, school_code, subject, pct_proficient,
+       (SELECT min(pct_proficient) FROM mart) AS min_pp, (SELECT max(pct_proficient) FROM mart) AS max_pp
+FROM mart WHERE pct_proficient < 0 OR pct_proficient > 100

@@ -1,0 +1,12 @@
+WITH {layers}
+, c AS (
+    SELECT count(*) FILTER (WHERE suppression_flag = 'Complete' AND grades_with_data <> grades_in_universe) AS complete,
+           count(*) FILTER (WHERE suppression_flag = 'No Data' AND grades_with_data <> 0) AS no_data,
+           count(*) FILTER (WHERE suppression_flag = 'Severely Suppressed' AND CAST(grades_with_data AS DOUBLE) / CAST(grades_in_universe AS DOUBLE) >= 0.5) AS severely,
+           count(*) FILTER (WHERE suppression_flag = 'Partial'
+                            AND (CAST(grades_with_data AS DOUBLE) / CAST(grades_in_universe AS DOUBLE) < 0.5 OR grades_with_data >= grades_in_universe)) AS partial
+    FROM mart)
+SELECT 'complete' AS rule, complete AS violations, complete = 0 AS passed FROM c
+UNION ALL SELECT 'no_data', no_data, no_data = 0 FROM c
+UNION ALL SELECT 'severely', severely, severely = 0 FROM c
+UNION ALL SELECT 'partial', partial, partial = 0 FROM c

@@ -1,0 +1,15 @@
+WITH {layers}
+, c AS (
+    SELECT school_year,
+           count(*) FILTER (WHERE suppression_flag = 'Complete') AS n_complete,
+           count(*) FILTER (WHERE suppression_flag = 'Partial') AS n_partial,
+           count(*) FILTER (WHERE suppression_flag = 'Severely Suppressed') AS n_severely,
+           count(*) FILTER (WHERE suppression_flag = 'No Data') AS n_no_data,
+           count(*) FILTER (WHERE suppression_flag IS NULL OR suppression_flag NOT IN
+                            ('Complete', 'Partial', 'Severely Suppressed', 'No Data')) AS n_other
+    FROM mart GROUP BY school_year)
+SELECT school_year, n_complete, n_partial, n_severely, n_no_data,
+       (n_complete > 0 AND n_partial > 0 AND n_severely > 0 AND n_no_data > 0 AND n_other = 0) AS all_four,
+       (n_complete >= n_partial AND n_complete >= n_severely AND n_complete >= n_no_data) AS complete_largest,
+       (n_severely < n_partial AND n_partial < n_complete) AS ordered
+FROM c

@@ -1,0 +1,14 @@
+WITH {layers}
+SELECT 'stg_enrollment' AS layer, school_year, school_code, CAST(NULL AS VARCHAR) AS subject,
+       CAST(NULL AS VARCHAR) AS grade, count(*) AS n_rows
+FROM stg_enrollment WHERE school_year IS NOT NULL AND school_code IS NOT NULL
+GROUP BY school_year, school_code HAVING count(*) > 1
+UNION ALL
+SELECT 'cells', school_year, school_code, subject, grade, count(*)
+FROM int_school_subject_grade
+WHERE school_year IS NOT NULL AND school_code IS NOT NULL AND subject IS NOT NULL AND grade IS NOT NULL
+GROUP BY school_year, school_code, subject, grade HAVING count(*) > 1
+UNION ALL
+SELECT 'mart', school_year, school_code, subject, CAST(NULL AS VARCHAR), count(*)
+FROM mart WHERE school_year IS NOT NULL AND school_code IS NOT NULL AND subject IS NOT NULL
+GROUP BY school_year, school_code, subject HAVING count(*) > 1

@@ -1,0 +1,7 @@
+WITH {layers}
+SELECT school_year, substr(school_code, 1, 6) AS district_code, subject,
+       count(*) AS n_schools, count(pct_proficient) AS n_rated,
+       count(*) FILTER (WHERE suppression_flag = 'Complete') AS n_complete,
+       sum(pct_proficient * enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) / CAST(sum(enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) AS DOUBLE) AS district_pct_prof
+FROM mart WHERE school_code IS NOT NULL
+GROUP BY school_year, substr(school_code, 1, 6), subject

@@ -1,0 +1,5 @@
+WITH {layers}
+SELECT school_year, subject, suppression_flag, count(*) AS n_schools,
+       CAST(sum(enrollment_in_universe) AS BIGINT) AS total_enrollment,
+       (round((100.0 * CAST(sum(enrollment_in_universe) AS DOUBLE) / CAST(sum(sum(enrollment_in_universe)) OVER (PARTITION BY school_year, subject) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_of_state_enrollment
+FROM mart GROUP BY school_year, subject, suppression_flag

@@ -1,0 +1,20 @@
+WITH {layers}
+, s AS (SELECT * FROM mart WHERE subject = 'ELA'),
+med AS (SELECT school_year, quantile_cont(pct_proficient, 0.5) AS m FROM s
+        WHERE pct_proficient IS NOT NULL GROUP BY school_year),
+cand AS (SELECT s.*, med.m FROM s JOIN med USING (school_year)
+         WHERE suppression_flag = 'Complete' AND enrollment_in_universe > 100 AND pct_proficient IS NOT NULL),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY school_year ORDER BY pct_proficient DESC, school_code ASC NULLS LAST) AS r_top,
+           row_number() OVER (PARTITION BY school_year ORDER BY abs(pct_proficient - m), school_code ASC NULLS LAST) AS r_med,
+           row_number() OVER (PARTITION BY school_year ORDER BY pct_proficient, school_code ASC NULLS LAST) AS r_bot
+    FROM cand)
+SELECT school_year, 'TOP' AS position, school_code, school_name, district_name,
+       (round((pct_proficient) * 10.0) / 10.0 + 0.0) AS pct_prof, enrollment_in_universe AS enrollment FROM ranked WHERE r_top <= 3
+UNION ALL
+SELECT school_year, 'MEDIAN', school_code, school_name, district_name, (round((pct_proficient) * 10.0) / 10.0 + 0.0),
+       enrollment_in_universe FROM ranked WHERE r_med <= 3
+UNION ALL
+SELECT school_year, 'BOTTOM', school_code, school_name, district_name, (round((pct_proficient) * 10.0) / 10.0 + 0.0),
+       enrollment_in_universe FROM ranked WHERE r_bot <= 3

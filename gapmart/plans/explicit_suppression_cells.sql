@@ -1,0 +1,3 @@
+WITH {layers}
+SELECT school_year, school_code, subject, grade, enrollment, school_name
+FROM int_school_subject_grade WHERE is_explicitly_suppressed

@@ -1,0 +1,11 @@
+WITH {layers}
+, roster AS (SELECT DISTINCT school_year, school_code FROM stg_enrollment WHERE school_code IS NOT NULL),
+res AS (SELECT DISTINCT school_year, full_code AS school_code FROM assessments WHERE education_agency_type = 'School'),
+years AS (SELECT DISTINCT school_year FROM stg_enrollment),
+per AS (SELECT r.school_year, count(*) AS rs, count(x.school_code) AS m
+        FROM roster r LEFT JOIN res x ON x.school_year = r.school_year AND x.school_code = r.school_code
+        GROUP BY r.school_year),
+j AS (SELECT y.school_year, COALESCE(p.rs, 0) AS rs, COALESCE(p.m, 0) AS m,
+             CASE WHEN COALESCE(p.rs, 0) > 0 THEN 100.0 * CAST(p.m AS DOUBLE) / CAST(p.rs AS DOUBLE) ELSE 0.0 END AS pct
+      FROM years y LEFT JOIN per p ON p.school_year = y.school_year)
+SELECT school_year, rs AS roster_schools, m AS matched, (round((pct) * 10.0) / 10.0 + 0.0) AS match_pct, pct >= 95 AS passed FROM j

@@ -1,0 +1,13 @@
+WITH {layers}
+SELECT 'enrollment' AS side, CAST(min(length(school_code)) AS INTEGER) AS min_len,
+       CAST(max(length(school_code)) AS INTEGER) AS max_len,
+       count(DISTINCT length(school_code)) AS n_distinct_lens,
+       count(*) FILTER (WHERE school_code IS NOT NULL AND length(school_code) <> 9) AS n_wrong_len,
+       count(*) FILTER (WHERE school_code IS NOT NULL AND length(school_code) <> 9) = 0 AS passed
+FROM stg_enrollment
+UNION ALL
+SELECT 'assessments', CAST(min(length(full_code)) AS INTEGER), CAST(max(length(full_code)) AS INTEGER),
+       count(DISTINCT length(full_code)),
+       count(*) FILTER (WHERE full_code IS NOT NULL AND length(full_code) <> 9),
+       count(*) FILTER (WHERE full_code IS NOT NULL AND length(full_code) <> 9) = 0
+FROM assessments WHERE education_agency_type = 'School'

@@ -1,0 +1,8 @@
+WITH {layers}
+SELECT 'raw_assessments' AS layer, TRUE AS present, count(*) AS n_rows FROM assessments
+UNION ALL SELECT 'raw_enrollment', TRUE, count(*) FROM enrollment
+UNION ALL SELECT 'stg_assessments', TRUE, count(*) FROM stg_assessments
+UNION ALL SELECT 'stg_enrollment', TRUE, count(*) FROM stg_enrollment
+UNION ALL SELECT 'int_enrollment_long', TRUE, count(*) FROM int_enrollment_long
+UNION ALL SELECT 'int_school_subject_grade', TRUE, count(*) FROM int_school_subject_grade
+UNION ALL SELECT 'school_subject_proficiency', TRUE, count(*) FROM mart

@@ -1,0 +1,11 @@
+WITH {layers}
+SELECT school_year, subject, count(*) AS n_schools,
+       (round((min(pct_proficient)) * 10.0) / 10.0 + 0.0) AS min_pp,
+       (round((quantile_cont(pct_proficient, 0.1)) * 10.0) / 10.0 + 0.0) AS p10,
+       (round((quantile_cont(pct_proficient, 0.25)) * 10.0) / 10.0 + 0.0) AS p25,
+       (round((quantile_cont(pct_proficient, 0.5)) * 10.0) / 10.0 + 0.0) AS median,
+       (round((quantile_cont(pct_proficient, 0.75)) * 10.0) / 10.0 + 0.0) AS p75,
+       (round((quantile_cont(pct_proficient, 0.9)) * 10.0) / 10.0 + 0.0) AS p90,
+       (round((max(pct_proficient)) * 10.0) / 10.0 + 0.0) AS max_pp,
+       (round((avg(pct_proficient)) * 10.0) / 10.0 + 0.0) AS mean_pp
+FROM mart WHERE pct_proficient IS NOT NULL GROUP BY school_year, subject

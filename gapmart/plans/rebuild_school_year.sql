@@ -1,0 +1,2 @@
+WITH {layers}
+SELECT * FROM mart WHERE school_year = (SELECT max(school_year) FROM enrollment)

@@ -1,0 +1,12 @@
+WITH {layers}
+, manual AS (
+    SELECT school_year, school_code, subject,
+           sum(pct_proficient * enrollment) FILTER (WHERE NOT is_suppressed)
+               / CAST(sum(enrollment) FILTER (WHERE NOT is_suppressed) AS DOUBLE) AS m
+    FROM int_school_subject_grade WHERE school_code IS NOT NULL
+    GROUP BY school_year, school_code, subject)
+SELECT t.school_year, t.school_code, t.subject, (round((x.m) * 10000.0) / 10000.0 + 0.0) AS manual_calc,
+       (round((t.pct_proficient) * 10000.0) / 10000.0 + 0.0) AS mart_value, (round((x.m - t.pct_proficient) * 1000000.0) / 1000000.0 + 0.0) AS difference
+FROM mart t LEFT JOIN manual x
+  ON x.school_year = t.school_year AND x.school_code = t.school_code AND x.subject = t.subject
+WHERE t.school_code IS NOT NULL

@@ -1,0 +1,13 @@
+WITH {layers}
+, c AS (
+    SELECT (SELECT count(*) FROM assessments) AS raw_assessments_n,
+           (SELECT count(*) FROM stg_assessments) AS stg_assessments_n,
+           (SELECT count(*) FROM enrollment) AS raw_enrollment_n,
+           (SELECT count(*) FROM enrollment WHERE school_code IS NULL) AS raw_null_site_n,
+           (SELECT count(*) FROM stg_enrollment) AS stg_enrollment_n,
+           (SELECT count(*) FROM int_enrollment_long) AS long_n,
+           (SELECT count(*) FROM int_school_subject_grade) AS cells_n)
+SELECT raw_assessments_n, stg_assessments_n, raw_assessments_n = stg_assessments_n AS assessments_1_to_1,
+       raw_enrollment_n, raw_null_site_n, stg_enrollment_n, long_n, cells_n,
+       cells_n = 2 * long_n AS cells_exactly_2x
+FROM c

@@ -1,0 +1,13 @@
+WITH {layers}
+, k AS (SELECT DISTINCT school_year, school_code FROM stg_enrollment WHERE school_code IS NOT NULL),
+y AS (SELECT DISTINCT school_year FROM stg_enrollment),
+pairs AS (SELECT y1.school_year FROM y y1 JOIN y y0 ON y1.school_year = CAST(CAST(substr(y0.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(y0.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0'))
+SELECT k1.school_year, k1.school_code, 'opened' AS change FROM k k1
+WHERE k1.school_year IN (SELECT school_year FROM pairs)
+  AND NOT EXISTS (SELECT 1 FROM k k0 WHERE k0.school_code = k1.school_code
+                  AND CAST(CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0') = k1.school_year)
+UNION ALL
+SELECT CAST(CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0'), k0.school_code, 'closed' FROM k k0
+WHERE CAST(CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0') IN (SELECT school_year FROM pairs)
+  AND NOT EXISTS (SELECT 1 FROM k k1 WHERE k1.school_code = k0.school_code
+                  AND k1.school_year = CAST(CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(k0.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0'))

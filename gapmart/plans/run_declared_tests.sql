@@ -1,0 +1,31 @@
+WITH {layers}
+, m AS (
+    SELECT count(*) FILTER (WHERE school_code IS NULL) AS code_null,
+           count(*) FILTER (WHERE subject IS NULL) AS subject_null,
+           count(*) FILTER (WHERE suppression_flag IS NULL) AS flag_null,
+           count(*) FILTER (WHERE pct_proficient < 0 OR pct_proficient > 100) AS rate_range,
+           count(*) FILTER (WHERE (pct_proficient IS NULL) <> COALESCE(suppression_flag = 'No Data', FALSE)) AS null_iff
+    FROM mart),
+t AS (
+    SELECT 'stg_school_code_not_null' AS test_name,
+           (SELECT count(*) FROM stg_enrollment WHERE school_code IS NULL) AS failures
+    UNION ALL SELECT 'stg_school_code_unique', (SELECT count(*) FROM (
+        SELECT 1 FROM stg_enrollment WHERE school_code IS NOT NULL AND school_year IS NOT NULL
+        GROUP BY school_year, school_code HAVING count(*) > 1) x)
+    UNION ALL SELECT 'cells_grain_unique', (SELECT count(*) FROM (
+        SELECT 1 FROM int_school_subject_grade WHERE school_code IS NOT NULL AND school_year IS NOT NULL
+        GROUP BY school_year, school_code, subject, grade HAVING count(*) > 1) x)
+    UNION ALL SELECT 'mart_school_code_not_null', (SELECT code_null FROM m)
+    UNION ALL SELECT 'mart_subject_not_null', (SELECT subject_null FROM m)
+    UNION ALL SELECT 'mart_subject_accepted', (SELECT count(DISTINCT subject) FROM mart
+                                              WHERE subject IS NOT NULL AND subject NOT IN ('ELA', 'Math'))
+    UNION ALL SELECT 'mart_flag_not_null', (SELECT flag_null FROM m)
+    UNION ALL SELECT 'mart_flag_accepted', (SELECT count(DISTINCT suppression_flag) FROM mart
+        WHERE suppression_flag IS NOT NULL
+          AND suppression_flag NOT IN ('Complete', 'Partial', 'Severely Suppressed', 'No Data'))
+    UNION ALL SELECT 'mart_rate_range', (SELECT rate_range FROM m)
+    UNION ALL SELECT 'mart_grain_unique', (SELECT count(*) FROM (
+        SELECT 1 FROM mart WHERE school_code IS NOT NULL AND school_year IS NOT NULL AND subject IS NOT NULL
+        GROUP BY school_year, school_code, subject HAVING count(*) > 1) x)
+    UNION ALL SELECT 'mart_rate_null_iff_no_data', (SELECT null_iff FROM m))
+SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t

@@ -1,0 +1,6 @@
+WITH {layers}
+SELECT c.grade, c.enrollment, c.pct_proficient, c.pct_proficient * c.enrollment AS pct_x_enroll,
+       c.is_suppressed
+FROM int_school_subject_grade c
+JOIN first_complete_school f ON f.school_year = c.school_year AND f.school_code = c.school_code
+WHERE c.subject = 'ELA'

@@ -1,0 +1,8 @@
+WITH {layers}
+SELECT b.school_year, b.school_code, b.subject, a.pct_proficient AS prev_pct, b.pct_proficient AS pct,
+       b.pct_proficient - a.pct_proficient AS change_pp,
+       (a.suppression_flag = 'Complete' AND b.suppression_flag = 'Complete') AS both_complete
+FROM mart a JOIN mart b
+  ON a.school_code = b.school_code AND a.subject = b.subject
+ AND b.school_year = CAST(CAST(substr(a.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(a.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0')
+WHERE a.school_code IS NOT NULL AND a.pct_proficient IS NOT NULL AND b.pct_proficient IS NOT NULL

@@ -1,0 +1,7 @@
+WITH {layers}
+, rows AS (
+    SELECT m.* FROM mart m JOIN first_complete_school f
+      ON f.school_year = m.school_year AND f.school_code = m.school_code),
+c AS (SELECT count(*) AS n_rows,
+             count(*) FILTER (WHERE suppression_flag IS NULL OR suppression_flag <> 'Complete') AS off FROM rows)
+SELECT n_rows, (n_rows > 0 AND off = 0) AS all_in_tier, (n_rows = 2 AND n_rows > 0 AND off = 0) AS passed FROM c

@@ -1,0 +1,3 @@
+WITH {layers}
+SELECT school_year, subject, (round((sum(pct_proficient * enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) / CAST(sum(enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) AS DOUBLE)) * 100.0) / 100.0 + 0.0) AS state_pct_prof
+FROM mart WHERE pct_proficient IS NOT NULL GROUP BY school_year, subject

@@ -1,0 +1,7 @@
+WITH {layers}
+, s AS (
+    SELECT school_year, subject, sum(pct_proficient * enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) / CAST(sum(enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) AS DOUBLE) AS rate
+    FROM mart WHERE pct_proficient IS NOT NULL GROUP BY school_year, subject),
+l AS (SELECT *, lag(school_year) OVER (PARTITION BY subject ORDER BY school_year) AS prev_school_year,
+             lag(rate) OVER (PARTITION BY subject ORDER BY school_year) AS prev FROM s)
+SELECT school_year, subject, prev_school_year, (round((rate) * 100.0) / 100.0 + 0.0) AS state_pct_prof, (round((rate - prev) * 100.0) / 100.0 + 0.0) AS change_pp FROM l

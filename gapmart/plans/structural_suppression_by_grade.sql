@@ -1,0 +1,7 @@
+WITH {layers}
+SELECT school_year, subject, grade, count(*) AS n_cells,
+       count(*) FILTER (WHERE is_structurally_suppressed) AS n_structural,
+       count(*) FILTER (WHERE is_explicitly_suppressed) AS n_explicit,
+       CAST(COALESCE(sum(enrollment) FILTER (WHERE is_suppressed), 0) AS BIGINT) AS students_suppressed,
+       (round((100.0 * CAST(count(*) FILTER (WHERE is_structurally_suppressed) + count(*) FILTER (WHERE is_explicitly_suppressed) AS DOUBLE) / CAST(count(*) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_suppressed
+FROM int_school_subject_grade GROUP BY school_year, subject, grade

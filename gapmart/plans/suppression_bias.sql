@@ -1,0 +1,10 @@
+WITH {layers}
+, b AS (
+    SELECT school_year, subject,
+           sum(pct_proficient * enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) / CAST(sum(enrollment_with_data) FILTER (WHERE pct_proficient IS NOT NULL) AS DOUBLE) AS a,
+           sum(pct_proficient * enrollment_with_data) FILTER (WHERE suppression_flag = 'Complete') / CAST(sum(enrollment_with_data) FILTER (WHERE suppression_flag = 'Complete') AS DOUBLE) AS c,
+           count(*) FILTER (WHERE suppression_flag = 'Complete') AS nc
+    FROM mart GROUP BY school_year, subject)
+SELECT school_year, subject, (round((a) * 100.0) / 100.0 + 0.0) AS state_avg_all_schools, (round((c) * 100.0) / 100.0 + 0.0) AS state_avg_complete_only,
+       (round((c - a) * 100.0) / 100.0 + 0.0) AS delta_pp
+FROM b WHERE nc > 0

@@ -1,0 +1,15 @@
+WITH {layers}
+, sized AS (
+    SELECT *, CASE WHEN enrollment_in_universe < 50 THEN '1) <50 students'
+                   WHEN enrollment_in_universe < 150 THEN '2) 50–149'
+                   WHEN enrollment_in_universe < 300 THEN '3) 150–299'
+                   WHEN enrollment_in_universe < 600 THEN '4) 300–599'
+                   ELSE '5) 600+' END AS size_bucket
+    FROM mart WHERE subject = 'ELA')
+SELECT school_year, size_bucket, count(*) AS n_schools,
+       count(*) FILTER (WHERE suppression_flag = 'Complete') AS complete,
+       count(*) FILTER (WHERE suppression_flag = 'Partial') AS partial,
+       count(*) FILTER (WHERE suppression_flag = 'Severely Suppressed') AS severely,
+       count(*) FILTER (WHERE suppression_flag = 'No Data') AS no_data,
+       (round((100.0 * CAST(count(*) - count(*) FILTER (WHERE suppression_flag = 'Complete') AS DOUBLE) / CAST(count(*) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_not_complete
+FROM sized GROUP BY school_year, size_bucket

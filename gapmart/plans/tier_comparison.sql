@@ -1,0 +1,5 @@
+WITH {layers}
+SELECT school_year, subject, suppression_flag, count(*) AS n,
+       (round((quantile_cont(pct_proficient, 0.5)) * 10.0) / 10.0 + 0.0) AS median_pp, (round((avg(pct_proficient)) * 10.0) / 10.0 + 0.0) AS mean_pp
+FROM mart WHERE suppression_flag IN ('Complete', 'Partial')
+GROUP BY school_year, subject, suppression_flag

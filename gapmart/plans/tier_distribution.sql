@@ -1,0 +1,4 @@
+WITH {layers}
+SELECT school_year, subject, suppression_flag, count(*) AS n_schools,
+       (round((100.0 * CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY school_year, subject) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_of_subject
+FROM mart GROUP BY school_year, subject, suppression_flag

@@ -1,0 +1,6 @@
+WITH {layers}
+SELECT school_year, suppression_flag,
+       min(grades_with_data) AS min_with, max(grades_with_data) AS max_with,
+       min(grades_in_universe) AS min_universe, max(grades_in_universe) AS max_universe,
+       min((round((CAST(grades_with_data AS DOUBLE) / CAST(grades_in_universe AS DOUBLE)) * 100.0) / 100.0 + 0.0)) AS min_ratio, max((round((CAST(grades_with_data AS DOUBLE) / CAST(grades_in_universe AS DOUBLE)) * 100.0) / 100.0 + 0.0)) AS max_ratio
+FROM mart GROUP BY school_year, suppression_flag

@@ -1,0 +1,4 @@
+WITH {layers}
+SELECT school_year, suppression_flag, count(*) AS n_rows,
+       (round((100.0 * CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY school_year) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_of_total
+FROM mart GROUP BY school_year, suppression_flag

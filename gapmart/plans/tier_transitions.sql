@@ -1,0 +1,8 @@
+WITH {layers}
+SELECT a.subject, a.school_year AS from_year, a.suppression_flag AS from_flag,
+       b.suppression_flag AS to_flag, count(*) AS n_schools
+FROM mart a JOIN mart b
+  ON a.school_code = b.school_code AND a.subject = b.subject
+ AND b.school_year = CAST(CAST(substr(a.school_year, 1, 4) AS INTEGER) + 1 AS VARCHAR) || '-' || lpad(CAST((CAST(substr(a.school_year, 1, 4) AS INTEGER) + 2) % 100 AS VARCHAR), 2, '0')
+WHERE a.school_code IS NOT NULL
+GROUP BY a.subject, a.school_year, a.suppression_flag, b.suppression_flag

@@ -1,0 +1,8 @@
+WITH {layers}
+SELECT r.school_year, r.school_code, r.subject, r.grade, r.pct_proficient,
+       CASE WHEN EXISTS (SELECT 1 FROM int_enrollment_long l
+                         WHERE l.school_year = r.school_year AND l.school_code = r.school_code)
+            THEN 'grade_not_served' ELSE 'school_not_on_roster' END AS reason
+FROM relevant r
+WHERE NOT EXISTS (SELECT 1 FROM int_enrollment_long l
+                  WHERE l.school_year = r.school_year AND l.school_code = r.school_code AND l.grade = r.grade)

@@ -1,0 +1,6 @@
+WITH {layers}
+SELECT school_year, count(*) AS total_rows,
+       count(*) FILTER (WHERE enrollment > 0) AS positive_rows,
+       count(*) FILTER (WHERE enrollment <= 0 OR enrollment IS NULL) AS bad_rows,
+       count(*) FILTER (WHERE enrollment <= 0 OR enrollment IS NULL) = 0 AS passed
+FROM int_enrollment_long GROUP BY school_year

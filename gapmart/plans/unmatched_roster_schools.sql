@@ -1,0 +1,10 @@
+WITH {layers}
+, roster AS (SELECT DISTINCT school_year, school_code FROM stg_enrollment WHERE school_code IS NOT NULL),
+res AS (SELECT DISTINCT school_year, full_code AS school_code FROM assessments WHERE education_agency_type = 'School'),
+un AS (SELECT r.* FROM roster r WHERE NOT EXISTS (
+           SELECT 1 FROM res x WHERE x.school_year = r.school_year AND x.school_code = r.school_code)),
+top AS (SELECT *, row_number() OVER (PARTITION BY school_year ORDER BY school_code) AS rn FROM un)
+SELECT t.school_year, t.school_code,
+       (SELECT count(*) FROM int_enrollment_long l
+        WHERE l.school_year = t.school_year AND l.school_code = t.school_code) AS grades_in_universe
+FROM top t WHERE rn <= 5
