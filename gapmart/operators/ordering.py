@@ -14,6 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sorted_small(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Sort a small result (a report of a few hundred rows) in one partition.
+
+    A global ``orderBy`` range-partitions its input and needs a sampling pass
+    first; for small outputs one extra tiny exchange and an in-partition sort
+    give the same order in one job.
+    """
+    return df.repartition(1).sortWithinPartitions(
+        *[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])
+
+
 def sort_by(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Ascending sort with NULLs last on every key."""
     return df.orderBy(*[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])

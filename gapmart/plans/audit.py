@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.columns import count_if, key_length, next_school_year, round_half_away, safe_ratio
 from gapmart.operators.aggregates import distinct_counts
 from gapmart.operators.joins import anti_join, child_count, row_counts_wide, semi_join
-from gapmart.operators.ordering import top_k_per_group
+from gapmart.operators.ordering import sorted_small, top_k_per_group
 from gapmart.plans.models import school_key
 from gapmart.plans.schema import (
     AGENCY_TYPES,
@@ -46,7 +46,7 @@ def layer_counts(layers: dict[str, DataFrame | None], order=LAYER_ORDER) -> Data
     else:
         out = order_rows.withColumn("n_rows", F.lit(None).cast("long"))
     out = out.withColumn("present", F.col("layer").isin(*present) if present else F.lit(False))
-    return out.orderBy("_pos").select("layer", "present", F.col("n_rows").cast("long").alias("n_rows"))
+    return sorted_small(out, "_pos").select("layer", "present", F.col("n_rows").cast("long").alias("n_rows"))
 
 
 def reconcile_layer_counts(assessments: DataFrame, stg_assessments: DataFrame,
@@ -183,9 +183,9 @@ def school_drilldown(cells: DataFrame, school_year: str, school_code: str,
 
 def drilldown_rows(rows: DataFrame) -> DataFrame:
     """Per-grade weight, rate and their product for chosen cells, by grade."""
-    return rows.select("grade", "enrollment", "pct_proficient",
-                       (F.col("pct_proficient") * F.col("enrollment")).alias("pct_x_enroll"),
-                       "is_suppressed").orderBy("grade")
+    return sorted_small(rows.select("grade", "enrollment", "pct_proficient",
+                                    (F.col("pct_proficient") * F.col("enrollment")).alias("pct_x_enroll"),
+                                    "is_suppressed"), "grade")
 
 
 def recompute_rates(cells: DataFrame, mart: DataFrame) -> DataFrame:

@@ -230,68 +230,84 @@ def coverage_mart(expected: DataFrame, observed: DataFrame, keys: Sequence[str],
                          "_m", "_u", F.col("_r").cast("double").alias("_r"), "_sn", "_dn")
     stacked = expected.unionByName(stats)
 
+    # Per-grade sums, written as SQL expressions so the (fixed, small) set of
+    # aggregates is parsed once on the JVM side.
     aggs = []
     for g in grades:
-        at = F.col("grade") == F.lit(g)
+        at = f"grade = '{g}'"
         aggs += [
-            F.sum(F.when(at, F.col("_e"))).alias(f"e_{g}"),
-            F.sum(F.when(at, F.col("_s"))).alias(f"s_{g}"),
-            F.sum(F.when(at, F.col("_m"))).alias(f"m_{g}"),
-            F.sum(F.when(at, F.col("_u"))).alias(f"u_{g}"),
-            F.sum(F.when(at, F.col("_r"))).alias(f"r_{g}"),
-            F.max(F.when(at, F.col("_sn"))).alias(f"sn_{g}"),
-            F.max(F.when(at, F.col("_dn"))).alias(f"dn_{g}"),
+            F.expr(f"sum(CASE WHEN {at} THEN _e END)").alias(f"e_{g}"),
+            F.expr(f"sum(CASE WHEN {at} THEN _s END)").alias(f"s_{g}"),
+            F.expr(f"sum(CASE WHEN {at} THEN _m END)").alias(f"m_{g}"),
+            F.expr(f"sum(CASE WHEN {at} THEN _u END)").alias(f"u_{g}"),
+            F.expr(f"sum(CASE WHEN {at} THEN _r END)").alias(f"r_{g}"),
+            F.expr(f"max(CASE WHEN {at} THEN _sn END)").alias(f"sn_{g}"),
+            F.expr(f"max(CASE WHEN {at} THEN _dn END)").alias(f"dn_{g}"),
         ]
     per_grade = stacked.groupBy(*keys).agg(*aggs)
 
-    def total(terms):
-        out = None
-        for t in terms:
-            out = t if out is None else out + t
-        return out
-
-    one = F.lit(1).cast("long")
-    e = {g: F.coalesce(F.col(f"e_{g}"), zero) for g in grades}
-    s = {g: F.coalesce(F.col(f"s_{g}"), zero) for g in grades}
-    m = {g: F.coalesce(F.col(f"m_{g}"), zero) for g in grades}
-    u = {g: F.coalesce(F.col(f"u_{g}"), zero) for g in grades}
-    universe_rows = total(e[g] * F.greatest(m[g], one) for g in grades)
-    with_data = total(e[g] * u[g] for g in grades)
-    enr_universe = total(s[g] * F.greatest(m[g], one) for g in grades)
-    enr_with_data = total(s[g] * u[g] for g in grades)
-    weighted = total(s[g].cast("double") * F.coalesce(F.col(f"r_{g}"), F.lit(0.0)) for g in grades)
-    school_name = F.greatest(*[F.when(e[g] > 0, F.col(f"sn_{g}")) for g in grades])
-    district_name = F.greatest(*[F.when(e[g] > 0, F.col(f"dn_{g}")) for g in grades])
-
-    mart = per_grade.where(total(e[g] for g in grades) > 0).select(
+    def total(term: str) -> str:
+        return " + ".join(term.format(g=g) for g in grades)
+
+    e, s, m, u = "coalesce(e_{g}, 0L)", "coalesce(s_{g}, 0L)", "coalesce(m_{g}, 0L)", "coalesce(u_{g}, 0L)"
+    universe_rows = total(f"{e} * greatest({m}, 1L)")
+    with_data = total(f"{e} * {u}")
+    enr_universe = total(f"{s} * greatest({m}, 1L)")
+    enr_with_data = total(f"{s} * {u}")
+    weighted = total(f"cast({s} as double) * coalesce(r_{{g}}, 0D)")
+    names = {c: "greatest(" + ", ".join(f"CASE WHEN coalesce(e_{g}, 0L) > 0 THEN {c}_{g} END"
+                                        for g in grades) + ")" for c in ("sn", "dn")}
+    mart = per_grade.where(F.expr(total(e) + " > 0")).select(
         *keys,
-        school_name.alias("school_name"),
-        district_name.alias("district_name"),
-        with_data.alias("grades_with_data"),
-        universe_rows.alias("grades_in_universe"),
-        F.when(with_data > 0, F.try_divide(weighted, enr_with_data.cast("double"))).alias("pct_proficient"),
-        F.when(with_data > 0, enr_with_data).alias("enrollment_with_data"),
-        enr_universe.alias("enrollment_in_universe"),
+        F.expr(names["sn"]).alias("school_name"),
+        F.expr(names["dn"]).alias("district_name"),
+        F.expr(with_data).alias("grades_with_data"),
+        F.expr(universe_rows).alias("grades_in_universe"),
+        F.expr(f"CASE WHEN {with_data} > 0 THEN try_divide({weighted}, cast({enr_with_data} as double)) END")
+        .alias("pct_proficient"),
+        F.expr(f"CASE WHEN {with_data} > 0 THEN {enr_with_data} END").alias("enrollment_with_data"),
+        F.expr(enr_universe).alias("enrollment_in_universe"),
     )
     return mart.withColumn("suppression_flag",
                            coverage_tier("grades_with_data", "grades_in_universe", threshold))
 
 
-def build_layers(assessments: DataFrame, enrollment: DataFrame) -> dict[str, DataFrame]:
-    """All named layers of the pipeline, lazily, keyed by layer name."""
-    stg_a = stage_assessments(assessments)
-    stg_e = stage_enrollment(enrollment)
-    long = enrollment_long(stg_e)
-    relevant = relevant_assessments(stg_a)
-    cells = school_subject_grade_cells(long, relevant)
-    mart = school_subject_proficiency(long, relevant)
-    return {
-        "raw_assessments": assessments,
-        "raw_enrollment": enrollment,
-        "stg_assessments": stg_a,
-        "stg_enrollment": stg_e,
-        "int_enrollment_long": long,
-        "int_relevant_assessments": relevant,
-        "int_school_subject_grade": cells,
-        "school_subject_proficiency": mart,
-    }
+class Layers(dict):
+    """Named pipeline layers, each built on first use.
+
+    Building a layer only adds to a logical plan, but analysing large plans
+    costs driver time, so a query that needs two layers builds two.
+    """
+
+    def __init__(self, assessments: DataFrame, enrollment: DataFrame):
+        super().__init__(raw_assessments=assessments, raw_enrollment=enrollment)
+        self._makers = {
+            "stg_assessments": lambda: stage_assessments(self["raw_assessments"]),
+            "stg_enrollment": lambda: stage_enrollment(self["raw_enrollment"]),
+            "int_enrollment_long": lambda: enrollment_long(self["stg_enrollment"]),
+            "int_relevant_assessments": lambda: relevant_assessments(self["stg_assessments"]),
+            "int_school_subject_grade": lambda: school_subject_grade_cells(
+                self["int_enrollment_long"], self["int_relevant_assessments"]),
+            "school_subject_proficiency": lambda: school_subject_proficiency(
+                self["int_enrollment_long"], self["int_relevant_assessments"]),
+        }
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._makers:
+            raise KeyError(name)
+        self[name] = self._makers[name]()
+        return self[name]
+
+    def get(self, name, default=None):
+        try:
+            return self[name]
+        except KeyError:
+            return default
+
+    def names(self) -> list[str]:
+        return ["raw_assessments", "raw_enrollment", *self._makers]
+
+
+def build_layers(assessments: DataFrame, enrollment: DataFrame) -> Layers:
+    """All named layers of the pipeline, keyed by layer name, built lazily."""
+    return Layers(assessments, enrollment)

@@ -7,7 +7,7 @@ indicator_subtype, grade_level, report_subgroup), compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import count_if, round_half_away, safe_ratio
@@ -29,11 +29,14 @@ def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
 def amended_result_cells(assessments: DataFrame) -> DataFrame:
     """Cells published with more than one set of values across releases.
 
-    Versions are counted by first collapsing each cell's rows to distinct
-    value triples (a partial aggregate), then counting per cell.
+    Rows are hash-partitioned by the cell key once; both aggregations (per
+    distinct value triple, then per cell) are clustered by that key, so
+    neither adds a shuffle.  A cell has a handful of rows, so no partition
+    is hot.
     """
     values = ("advanced", "proficient", "indicator_value")
-    per_version = assessments.groupBy(*RESULT_CELL, *values).agg(
+    by_cell = assessments.repartition(*RESULT_CELL)
+    per_version = by_cell.groupBy(*RESULT_CELL, *values).agg(
         F.count(F.lit(1)).alias("_n"), F.min("published_at").alias("_first"),
         F.max("published_at").alias("_last"))
     per_cell = per_version.groupBy(*RESULT_CELL).agg(
@@ -45,19 +48,16 @@ def amended_result_cells(assessments: DataFrame) -> DataFrame:
 def latest_published_results(assessments: DataFrame) -> DataFrame:
     """For every result cell, the distinct rows published at its latest time.
 
-    The latest time per cell is a partial ``max`` aggregate joined back on
-    the cell key, so no cell's rows are ever gathered or sorted.  The
-    operation is idempotent and associative: merging releases one at a time
-    gives the same table as one pass over all of them.
+    One shuffle: rows are clustered by cell for the window that finds each
+    cell's latest time, and the de-duplication over all columns reuses that
+    clustering.  A cell holds a few versions, so window partitions are tiny.
+    NULLs in key parts group together.  The operation is idempotent and
+    associative: merging releases one at a time in any order gives the same
+    table as one pass over all of them.
     """
-    latest = assessments.groupBy(*RESULT_CELL).agg(F.max("published_at").alias("_latest"))
-    # NULL-safe equality on the cell key keeps cells with NULL key parts.
-    a = assessments.alias("a")
-    b = latest.alias("b")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in RESULT_CELL]
-    cond.append(F.col("a.published_at") == F.col("b._latest"))
-    current = a.join(b, on=cond, how="left_semi")
-    return current.select(*ALL_COLUMNS).distinct()
+    w = Window.partitionBy(*RESULT_CELL)
+    latest = assessments.withColumn("_latest", F.max("published_at").over(w))
+    return latest.where(F.col("published_at") == F.col("_latest")).select(*ALL_COLUMNS).distinct()
 
 
 def release_arrival_counts(assessments: DataFrame) -> DataFrame:

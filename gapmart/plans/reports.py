@@ -26,7 +26,7 @@ from gapmart.functions.columns import (
     weighted_mean,
 )
 from gapmart.operators.aggregates import share_of_group
-from gapmart.operators.ordering import ordinal, top_k_per_group
+from gapmart.operators.ordering import ordinal, sorted_small, top_k_per_group
 from gapmart.operators.quantiles import approx_quantiles, exact_quantiles, materialize_small
 
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
@@ -43,14 +43,14 @@ def tier_distribution(mart: DataFrame) -> DataFrame:
     counts = mart.groupBy("school_year", "subject", "suppression_flag").agg(
         F.count(F.lit(1)).alias("n_schools"))
     out = share_of_group(counts, "n_schools", ["school_year", "subject"], "pct_of_subject")
-    return out.orderBy("school_year", "subject", "suppression_flag")
+    return sorted_small(out, "school_year", "subject", "suppression_flag")
 
 
 def tier_totals(mart: DataFrame) -> DataFrame:
     """Mart rows per tier, both subjects pooled, best tier first."""
     counts = mart.groupBy("school_year", "suppression_flag").agg(F.count(F.lit(1)).alias("n_rows"))
     out = share_of_group(counts, "n_rows", ["school_year"], "pct_of_total")
-    return out.orderBy("school_year", ordinal("suppression_flag", TIERS))
+    return sorted_small(out, "school_year", ordinal("suppression_flag", TIERS))
 
 
 def enrollment_coverage(mart: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def enrollment_coverage(mart: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_schools"),
         F.sum("enrollment_in_universe").alias("total_enrollment"))
     out = share_of_group(sums, "total_enrollment", ["school_year", "subject"], "pct_of_state_enrollment")
-    return out.orderBy("school_year", "subject", "suppression_flag")
+    return out
 
 
 def _state_rate_unrounded(mart: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def _state_rate_unrounded(mart: DataFrame) -> DataFrame:
 def state_rate(mart: DataFrame) -> DataFrame:
     """Statewide rate per subject, weighting schools by observed enrollment."""
     return _state_rate_unrounded(mart).select(
-        "school_year", "subject", round_half_away("_rate", 2).alias("state_pct_prof")
-    ).orderBy("school_year", "subject")
+        "school_year", "subject", round_half_away("_rate", 2).alias("state_pct_prof"))
 
 
 def suppression_bias(mart: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ def suppression_bias(mart: DataFrame) -> DataFrame:
         "school_year", "subject",
         round_half_away("_all", 2).alias("state_avg_all_schools"),
         round_half_away("_complete", 2).alias("state_avg_complete_only"),
-        round_half_away(F.col("_complete") - F.col("_all"), 2).alias("delta_pp"),
-    ).orderBy("school_year", "subject")
+        round_half_away(F.col("_complete") - F.col("_all"), 2).alias("delta_pp"))
 
 
 def rate_distribution(mart: DataFrame) -> DataFrame:
@@ -100,8 +98,7 @@ def rate_distribution(mart: DataFrame) -> DataFrame:
         round_half_away("min", 1).alias("min_pp"),
         *[round_half_away(name, 1).alias(name) for name in QUANTILE_NAMES],
         round_half_away("max", 1).alias("max_pp"),
-        round_half_away("mean", 1).alias("mean_pp"),
-    ).orderBy("school_year", "subject")
+        round_half_away("mean", 1).alias("mean_pp"))
 
 
 def rate_distribution_approx(mart: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -130,8 +127,7 @@ def suppression_by_size(mart: DataFrame, subject: str = "ELA") -> DataFrame:
         count_if(flag == F.lit(NO_DATA)).alias("no_data"))
     return agg.withColumn(
         "pct_not_complete",
-        round_half_away(safe_ratio(F.col("n_schools") - F.col("complete"), F.col("n_schools"), 100.0), 1),
-    ).orderBy("school_year", "size_bucket")
+        round_half_away(safe_ratio(F.col("n_schools") - F.col("complete"), F.col("n_schools"), 100.0), 1))
 
 
 def tier_comparison(mart: DataFrame) -> DataFrame:
@@ -144,8 +140,7 @@ def tier_comparison(mart: DataFrame) -> DataFrame:
     return out.select(
         "school_year", "subject", "suppression_flag", "n",
         round_half_away("median", 1).alias("median_pp"),
-        round_half_away("mean", 1).alias("mean_pp"),
-    ).orderBy("school_year", "subject", "suppression_flag")
+        round_half_away("mean", 1).alias("mean_pp"))
 
 
 def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
@@ -178,7 +173,7 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
             "district_name", round_half_away("pct_proficient", 1).alias("pct_prof"),
             F.col("enrollment_in_universe").alias("enrollment"), "_rank")
         out = chosen if out is None else out.unionByName(chosen)
-    return out.orderBy("school_year", ordinal("position", list(picks)), "_rank").drop("_rank")
+    return out.drop("_rank")
 
 
 def state_rate_trend(mart: DataFrame) -> DataFrame:
@@ -192,8 +187,7 @@ def state_rate_trend(mart: DataFrame) -> DataFrame:
     return with_prev.select(
         "school_year", "subject", "prev_school_year",
         round_half_away("_rate", 2).alias("state_pct_prof"),
-        round_half_away(F.col("_rate") - F.col("_prev"), 2).alias("change_pp"),
-    ).orderBy("subject", "school_year")
+        round_half_away(F.col("_rate") - F.col("_prev"), 2).alias("change_pp"))
 
 
 def _consecutive_pairs(mart: DataFrame) -> DataFrame:
@@ -216,7 +210,7 @@ def tier_transitions(mart: DataFrame) -> DataFrame:
         "subject", F.col("_prev_school_year").alias("from_year"),
         F.col("_prev_suppression_flag").alias("from_flag"),
         F.col("suppression_flag").alias("to_flag"),
-    ).agg(F.count(F.lit(1)).alias("n_schools")).orderBy("subject", "from_year", "from_flag", "to_flag")
+    ).agg(F.count(F.lit(1)).alias("n_schools"))
 
 
 def school_rate_changes(mart: DataFrame) -> DataFrame:

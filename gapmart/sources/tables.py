@@ -71,6 +71,16 @@ class TableStore:
          .parquet(f"{self.path(name)}/{column}={value}"))
 
 
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a new Parquet folder in the shared work folder and read
+    it back: a materialised copy that cuts the lineage, survives executor
+    loss, and can be read while its sources are being replaced."""
+    from gapmart.session import fresh_path
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish_views(layers: dict[str, DataFrame]) -> list[str]:
     """Make layers queryable by name with ``spark.sql`` without storing them."""
     for name, df in layers.items():

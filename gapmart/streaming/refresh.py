@@ -27,7 +27,7 @@ from gapmart.plans.models import (
 )
 from gapmart.plans.releases import release_arrival_counts as arrival_counts
 from gapmart.plans.schema import ASSESSMENTS, MART_COLUMNS
-from gapmart.sources.tables import TableStore, with_column_order
+from gapmart.sources.tables import TableStore, stage, with_column_order
 
 MART_TABLE = "school_subject_proficiency"
 CELL_STATS_TABLE = "observed_cell_stats"
@@ -74,9 +74,9 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
     cell_state = observed_cell_stats(relevant_assessments(stage_assessments(stream)))
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*_STATS_COLUMNS).checkpoint(eager=True)
-        years = changed.select("school_year").distinct().checkpoint(eager=True)
-        if years.isEmpty():
+        changed = stage(changed.select(*_STATS_COLUMNS), "changed-cells")
+        years = changed.select("school_year").distinct()
+        if changed.isEmpty():
             return
         if store.exists(CELL_STATS_TABLE):
             stored = with_column_order(store.read(CELL_STATS_TABLE), _STATS_COLUMNS)
@@ -85,9 +85,9 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
             cells = kept.unionByName(changed)
         else:
             cells = changed
-        cells = cells.checkpoint(eager=True)
+        cells = stage(cells, "cell-stats")
         store.replace_partitions(cells, CELL_STATS_TABLE, ["school_year"])
-        mart = _mart_for_years(expected, cells, years).checkpoint(eager=True)
+        mart = _mart_for_years(expected, cells, years)
         store.replace_partitions(mart, MART_TABLE, ["school_year"])
 
     writer = (cell_state.writeStream.outputMode("update")
@@ -111,13 +111,13 @@ def release_arrival_counts_stream(spark: SparkSession, release_dir: str, store:
     columns = ["source_file", "school_year", "n_rows", "n_in_scope", "first_published"]
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*columns).checkpoint(eager=True)
+        changed = stage(changed.select(*columns), "changed-arrivals")
         if store.exists(ARRIVALS_TABLE):
             stored = with_column_order(store.read(ARRIVALS_TABLE), columns)
             merged = stored.join(changed.select(*keys), on=keys, how="left_anti").unionByName(changed)
         else:
             merged = changed
-        store.replace_table(merged.checkpoint(eager=True), ARRIVALS_TABLE)
+        store.replace_table(stage(merged, "arrivals"), ARRIVALS_TABLE)
 
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
