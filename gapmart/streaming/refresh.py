@@ -36,7 +36,11 @@ _STATS_COLUMNS = (*CELL_KEYS, "_m", "_u", "_r", "_sn", "_dn")
 
 
 def read_release_stream(spark: SparkSession, release_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Result rows as a stream of files, oldest file first."""
+    """Result rows as a stream of files, oldest file first.
+
+    ``release_dir`` is a folder or a glob (for example one sub-folder per
+    release: ``releases/*/*.parquet``).
+    """
     return (spark.readStream.schema(ASSESSMENTS)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(release_dir))
