@@ -305,6 +305,11 @@ def impute_suppressed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return extensions.impute_suppressed_rates(layers(spark, data_dir)["int_school_subject_grade"])
 
 
+def imputed_state_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    imputed = extensions.impute_suppressed_rates(layers(spark, data_dir)["int_school_subject_grade"])
+    return extensions.imputed_state_rate(imputed)
+
+
 # Jobs that store tables ------------------------------------------------------
 
 def build_proficiency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
