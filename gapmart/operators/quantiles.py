@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapmart.sources.tables import stage
+
 # Largest per-group table that is broadcast to the executors; beyond it the
 # join is a regular shuffle join and adaptive execution handles skew.
 BROADCAST_MAX_ROWS = 200_000
@@ -66,7 +68,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     margin = 4.0 / accuracy
     lo_probs = [max(0.0, p - margin) for p in probs]
     hi_probs = [min(1.0, p + margin) for p in probs]
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    # Every pass reads the same narrow projection, so it is computed once and
+    # staged as Parquet instead of re-running the input plan per pass.
+    vals = stage(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")),
+                 "quantile-values")
 
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),

@@ -28,6 +28,7 @@ from gapmart.functions.columns import (
 from gapmart.operators.aggregates import share_of_group
 from gapmart.operators.ordering import ordinal, sorted_small, top_k_per_group
 from gapmart.operators.quantiles import approx_quantiles, exact_quantiles, materialize_small
+from gapmart.sources.tables import stage
 
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 QUANTILE_NAMES = ("p10", "p25", "median", "p75", "p90")
@@ -132,7 +133,8 @@ def suppression_by_size(mart: DataFrame, subject: str = "ELA") -> DataFrame:
 
 def tier_comparison(mart: DataFrame) -> DataFrame:
     """Exact median and mean rate of Complete against Partial schools."""
-    both = mart.where(F.col("suppression_flag").isin(COMPLETE, PARTIAL))
+    both = stage(mart.where(F.col("suppression_flag").isin(COMPLETE, PARTIAL)).select(
+        "school_year", "subject", "suppression_flag", "pct_proficient"), "tier-comparison")
     q = exact_quantiles(both, ["school_year", "subject", "suppression_flag"], "pct_proficient",
                         [0.5], ["median"]).drop("n")
     counts = both.groupBy("school_year", "subject", "suppression_flag").agg(F.count(F.lit(1)).alias("n"))
@@ -151,7 +153,9 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
     candidates are Complete schools with more than ``min_size`` students.
     Ranking uses unrounded rates, ties go to the smaller school code.
     """
-    of_subject = mart.where(F.col("subject") == F.lit(subject))
+    of_subject = stage(mart.where(F.col("subject") == F.lit(subject)).select(
+        "school_year", "school_code", "school_name", "district_name", "pct_proficient",
+        "enrollment_in_universe", "suppression_flag"), "example-schools")
     medians = exact_quantiles(of_subject, ["school_year"], "pct_proficient", [0.5], ["_median"],
                               with_stats=False)
     medians, _ = materialize_small(medians)

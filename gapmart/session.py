@@ -41,15 +41,18 @@ def get_spark(app_name: str = "gapmart", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that is unset
-    (local runs and tests) a fresh folder is made and registered, so every
-    executor of a cluster always sees the same location.
+    It is the session's ``spark.checkpoint.dir``.  Only in local mode, when
+    that is unset, a fresh temporary folder is made and registered; on a
+    cluster an unset setting is an error, because a machine-local folder is
+    not visible to every executor and does not survive their loss.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
     local = spark.conf.get(_LOCAL_KEY, None)
+    if not local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     if not local:
         local = tempfile.mkdtemp(prefix="gapmart-run-", dir=os.environ.get("TMPDIR", "/tmp"))
         spark.conf.set(_LOCAL_KEY, local)
