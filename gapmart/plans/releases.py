@@ -7,7 +7,7 @@ indicator_subtype, grade_level, report_subgroup), compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import count_if, round_half_away, safe_ratio
@@ -29,14 +29,12 @@ def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
 def amended_result_cells(assessments: DataFrame) -> DataFrame:
     """Cells published with more than one set of values across releases.
 
-    Rows are hash-partitioned by the cell key once; both aggregations (per
-    distinct value triple, then per cell) are clustered by that key, so
-    neither adds a shuffle.  A cell has a handful of rows, so no partition
-    is hot.
+    Two partial-then-final aggregates: first per cell and value triple
+    (identical copies collapse before the shuffle), then per cell, where even
+    a cell republished very often has only its few versions left.
     """
     values = ("advanced", "proficient", "indicator_value")
-    by_cell = assessments.repartition(*RESULT_CELL)
-    per_version = by_cell.groupBy(*RESULT_CELL, *values).agg(
+    per_version = assessments.groupBy(*RESULT_CELL, *values).agg(
         F.count(F.lit(1)).alias("_n"), F.min("published_at").alias("_first"),
         F.max("published_at").alias("_last"))
     per_cell = per_version.groupBy(*RESULT_CELL).agg(
@@ -48,16 +46,18 @@ def amended_result_cells(assessments: DataFrame) -> DataFrame:
 def latest_published_results(assessments: DataFrame) -> DataFrame:
     """For every result cell, the distinct rows published at its latest time.
 
-    One shuffle: rows are clustered by cell for the window that finds each
-    cell's latest time, and the de-duplication over all columns reuses that
-    clustering.  A cell holds a few versions, so window partitions are tiny.
-    NULLs in key parts group together.  The operation is idempotent and
-    associative: merging releases one at a time in any order gives the same
-    table as one pass over all of them.
+    Identical copies collapse first (a partial aggregate over all columns),
+    the latest time per cell is a partial ``max``, and the distinct rows are
+    semi-joined to it on cell and time.  No cell is gathered into one task
+    before it is reduced, and adaptive execution splits a skewed join key.
+    The cell columns are always filled in the feed, so plain equality joins.
+    The operation is idempotent and associative: merging releases one at a
+    time in any order gives the same table as one pass over all of them.
     """
-    w = Window.partitionBy(*RESULT_CELL)
-    latest = assessments.withColumn("_latest", F.max("published_at").over(w))
-    return latest.where(F.col("published_at") == F.col("_latest")).select(*ALL_COLUMNS).distinct()
+    distinct_rows = assessments.select(*ALL_COLUMNS).distinct()
+    latest = distinct_rows.groupBy(*RESULT_CELL).agg(F.max("published_at").alias("published_at"))
+    # One row per cell: as large as the data, so never a broadcast candidate.
+    return distinct_rows.join(latest.hint("shuffle_merge"), on=[*RESULT_CELL, "published_at"], how="left_semi")
 
 
 def release_arrival_counts(assessments: DataFrame) -> DataFrame:
