@@ -57,7 +57,9 @@ def latest_published_results(assessments: DataFrame) -> DataFrame:
     distinct_rows = assessments.select(*ALL_COLUMNS).distinct()
     latest = distinct_rows.groupBy(*RESULT_CELL).agg(F.max("published_at").alias("published_at"))
     # One row per cell: as large as the data, so never a broadcast candidate.
-    return distinct_rows.join(latest.hint("shuffle_merge"), on=[*RESULT_CELL, "published_at"], how="left_semi")
+    current = distinct_rows.join(latest.hint("shuffle_merge"), on=[*RESULT_CELL, "published_at"],
+                                 how="left_semi")
+    return current.select(*ALL_COLUMNS)
 
 
 def release_arrival_counts(assessments: DataFrame) -> DataFrame:
