@@ -7,25 +7,45 @@ from gapmart.operators.aggregates import (
     filtered_totals,
     group_totals,
     share_of_group,
+    share_of_total,
     summary_stats,
 )
 from gapmart.operators.joins import (
     align_observed,
     anti_join,
     child_count,
+    flag_suppression,
+    join_using,
     left_join_where,
     row_counts_wide,
     semi_join,
 )
-from gapmart.operators.ordering import first_n, ordinal, sort_by, sort_by_ordinal, top_k_per_group
+from gapmart.operators.ordering import (
+    first_n,
+    nearest_k_per_group,
+    ordinal,
+    sort_by,
+    sort_by_ordinal,
+    sorted_small,
+    top_k_per_group,
+)
 from gapmart.operators.quantiles import approx_quantiles, exact_quantiles, materialize_small
-from gapmart.operators.reshape import explode_constants, inline_values, union_labelled, unpivot_positive
+from gapmart.operators.reshape import (
+    drop_null_keys,
+    explode_constants,
+    filter_scope,
+    inline_values,
+    project_rename,
+    union_labelled,
+    unpivot_positive,
+)
 
 __all__ = [
     "align_observed", "anti_join", "approx_quantiles", "child_count", "crosstab",
-    "distinct_counts", "distinct_values", "exact_quantiles", "explode_constants",
-    "filtered_totals", "first_n", "group_totals", "inline_values", "left_join_where",
-    "materialize_small", "ordinal", "row_counts_wide", "semi_join", "share_of_group",
-    "sort_by", "sort_by_ordinal", "summary_stats", "top_k_per_group", "union_labelled",
-    "unpivot_positive",
+    "distinct_counts", "distinct_values", "drop_null_keys", "exact_quantiles",
+    "explode_constants", "filter_scope", "filtered_totals", "first_n", "flag_suppression",
+    "group_totals", "inline_values", "join_using", "left_join_where", "materialize_small",
+    "nearest_k_per_group", "ordinal", "project_rename", "row_counts_wide", "semi_join",
+    "share_of_group", "share_of_total", "sort_by", "sort_by_ordinal", "sorted_small",
+    "summary_stats", "top_k_per_group", "union_labelled", "unpivot_positive",
 ]

@@ -81,5 +81,10 @@ def share_of_group(df: DataFrame, value: str, partition: Sequence[str], name: st
     return df.withColumn(name, share)
 
 
+def share_of_total(df: DataFrame, value: str, name: str, digits: int | None = 1) -> DataFrame:
+    """Add ``100 * value / sum(value)`` over all rows of an aggregated result."""
+    return share_of_group(df, value, [], name, digits)
+
+
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()

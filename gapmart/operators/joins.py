@@ -27,6 +27,26 @@ def align_observed(universe: DataFrame, observed: DataFrame, keys: Sequence[str]
     return joined.withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
 
 
+def flag_suppression(joined: DataFrame, marker: str, null_flag: str,
+                     explicit: str = "is_explicitly_suppressed",
+                     structural: str = "is_structurally_suppressed",
+                     combined: str = "is_suppressed") -> DataFrame:
+    """After an outer join, derive never-NULL suppression flags.
+
+    Structural: the row found no match (``marker`` is false or NULL).
+    Explicit: a matched row whose ``null_flag`` is true.  Combined: either.
+    """
+    missed = ~F.coalesce(F.col(marker), F.lit(False))
+    expl = F.coalesce(F.col(null_flag), F.lit(False)) & ~missed
+    return (joined.withColumn(explicit, expl).withColumn(structural, missed)
+            .withColumn(combined, expl | missed))
+
+
+def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join with one merged column per key."""
+    return left.join(right, on=list(keys), how="inner")
+
+
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left rows with no right row on ``keys`` (NOT EXISTS)."""
     return left.join(right.select(*keys), on=list(keys), how="left_anti")

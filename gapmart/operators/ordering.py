@@ -53,6 +53,14 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def nearest_k_per_group(df: DataFrame, group: Sequence[str], value: str, target: str, k: int,
+                        tie_breaker: str, rank_col: str = "_rank") -> DataFrame:
+    """The ``k`` rows of each group closest to the group's ``target`` value
+    (a column, e.g. a joined median), ties to the smaller ``tie_breaker``."""
+    order = [F.abs(F.col(value) - F.col(target)).asc(), F.col(tie_breaker).asc_nulls_last()]
+    return top_k_per_group(df, group, order, k, rank_col)
+
+
 def first_n(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
     """A deterministic sample: the first ``n`` rows by ``keys``."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)

@@ -8,6 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep and rename columns (source name -> new name, names may have spaces)."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def drop_null_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose key parts are all non-NULL."""
+    for c in cols:
+        df = df.where(F.col(c).isNotNull())
+    return df
+
+
+def filter_scope(df: DataFrame, equals: Mapping[str, object] | None = None,
+                 within: Mapping[str, Sequence] | None = None,
+                 above: Mapping[str, float] | None = None) -> DataFrame:
+    """A conjunction of exact equality, membership and strictly-greater tests.
+
+    Written as plain column predicates, so Catalyst pushes them to the scan.
+    """
+    for c, v in (equals or {}).items():
+        df = df.where(F.col(c) == F.lit(v))
+    for c, vs in (within or {}).items():
+        df = df.where(F.col(c).isin(*vs))
+    for c, v in (above or {}).items():
+        df = df.where(F.col(c) > F.lit(v))
+    return df
+
+
 def unpivot_positive(df: DataFrame, ids: Sequence[str], columns: Mapping[str, str],
                      name: str, value: str, value_type: str = "long") -> DataFrame:
     """Wide to long in one scan, keeping only values greater than 0.

@@ -332,3 +332,17 @@ def roster_school_changes(stg_enrollment: DataFrame) -> DataFrame:
     return scoped.where(F.col("_now").isNull() | F.col("_before").isNull()).select(
         "school_year", "school_code",
         F.when(F.col("_before").isNull(), F.lit("opened")).otherwise(F.lit("closed")).alias("change"))
+
+
+def suppression_trend(cells: DataFrame) -> DataFrame:
+    """Per year and subject, the share of expected cells and of expected
+    students that are suppressed -- whether withholding grows over time."""
+    sup = F.col("is_suppressed")
+    agg = cells.groupBy("school_year", "subject").agg(
+        F.count(F.lit(1)).alias("n_cells"), count_if(sup).alias("n_suppressed"),
+        F.sum("enrollment").alias("students"),
+        F.coalesce(F.sum(F.when(sup, F.col("enrollment"))), F.lit(0).cast("long")).alias("students_suppressed"))
+    return agg.select(
+        "school_year", "subject", "n_cells", "n_suppressed", "students", "students_suppressed",
+        round_half_away(safe_ratio("n_suppressed", "n_cells", 100.0), 1).alias("pct_cells_suppressed"),
+        round_half_away(safe_ratio("students_suppressed", "students", 100.0), 1).alias("pct_students_suppressed"))

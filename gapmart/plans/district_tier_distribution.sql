@@ -1,0 +1,11 @@
+WITH {layers}
+SELECT school_year, substr(school_code, 1, 6) AS district_code, subject, count(*) AS n_schools,
+       count(*) FILTER (WHERE suppression_flag = 'Complete') AS complete,
+       count(*) FILTER (WHERE suppression_flag = 'Partial') AS partial,
+       count(*) FILTER (WHERE suppression_flag = 'Severely Suppressed') AS severely,
+       count(*) FILTER (WHERE suppression_flag = 'No Data') AS no_data,
+       CAST(sum(enrollment_in_universe) AS BIGINT) AS enrollment_in_universe,
+       CAST(sum(COALESCE(enrollment_with_data, 0)) AS BIGINT) AS enrollment_with_data,
+       (round((100.0 * CAST(count(*) - count(*) FILTER (WHERE suppression_flag = 'Complete') AS DOUBLE) / CAST(count(*) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_not_complete
+FROM mart WHERE school_code IS NOT NULL
+GROUP BY school_year, substr(school_code, 1, 6), subject

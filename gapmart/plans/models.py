@@ -23,7 +23,8 @@ from gapmart.functions.columns import (
     map_values,
     sum_components,
 )
-from gapmart.operators.reshape import explode_constants, unpivot_positive
+from gapmart.operators.joins import align_observed, flag_suppression
+from gapmart.operators.reshape import drop_null_keys, explode_constants, filter_scope, unpivot_positive
 from gapmart.plans.schema import ALL_STUDENTS, GRADES, MART_COLUMNS, MART_SUBJECTS, SCHOOL, SITE_WIDTH, SUBJECT_MAP
 
 CELL_KEYS = ("school_year", "school_code", "subject", "grade")
@@ -59,7 +60,7 @@ def stage_enrollment(raw: DataFrame, grades: Sequence[str] = GRADES) -> DataFram
     Only a NULL site code drops a row; a NULL district code gives a NULL key
     that the not-null check must report.
     """
-    return raw.where(F.col("school_code").isNotNull()).select(
+    return drop_null_keys(raw, ["school_code"]).select(
         "school_year",
         school_key().alias("school_code"),
         *[F.col(f"gr_{g}").cast("long").alias(f"grade_{g}") for g in grades],
@@ -80,11 +81,8 @@ def relevant_assessments(stg: DataFrame, grades: Sequence[str] = GRADES,
     Tests are exact (case and blanks count).  The rate is Advanced +
     Proficient, NULL when either part is NULL, and never capped.
     """
-    scoped = stg.where(
-        (F.col("agency_type") == F.lit(SCHOOL))
-        & F.col("subject_raw").isin(*subject_map.keys())
-        & F.col("grade").isin(*grades)
-        & (F.col("subgroup") == F.lit(ALL_STUDENTS)))
+    scoped = filter_scope(stg, equals={"agency_type": SCHOOL, "subgroup": ALL_STUDENTS},
+                          within={"subject_raw": list(subject_map), "grade": list(grades)})
     parts = ["pct_advanced", "pct_proficient_only"]
     return scoped.select(
         "school_year", "school_code", "school_name", "district_name",
@@ -111,17 +109,11 @@ def school_subject_grade_cells(long: DataFrame, relevant: DataFrame,
     join miss, explicit suppression a matched row with a missing component.
     """
     observed = relevant.select(*CELL_KEYS, "school_name", "district_name", "pct_proficient",
-                               F.col("is_explicitly_suppressed").alias("_explicit"),
-                               F.lit(True).alias("_matched"))
-    joined = expected_cells(long, subjects).join(observed, on=list(CELL_KEYS), how="left")
-    explicit = F.coalesce(F.col("_explicit"), F.lit(False))
-    structural = F.col("_matched").isNull()
-    return joined.select(
+                               F.col("is_explicitly_suppressed").alias("_explicit"))
+    joined = align_observed(expected_cells(long, subjects), observed, CELL_KEYS, "_matched")
+    return flag_suppression(joined, "_matched", "_explicit").select(
         *CELL_KEYS, "enrollment", "school_name", "district_name", "pct_proficient",
-        explicit.alias("is_explicitly_suppressed"),
-        structural.alias("is_structurally_suppressed"),
-        (explicit | structural).alias("is_suppressed"),
-    )
+        "is_explicitly_suppressed", "is_structurally_suppressed", "is_suppressed")
 
 
 def school_subject_proficiency_from_cells(cells: DataFrame, threshold: float = 0.5) -> DataFrame:

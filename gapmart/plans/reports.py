@@ -26,7 +26,7 @@ from gapmart.functions.columns import (
     weighted_mean,
 )
 from gapmart.operators.aggregates import share_of_group
-from gapmart.operators.ordering import ordinal, sorted_small, top_k_per_group
+from gapmart.operators.ordering import nearest_k_per_group, ordinal, sorted_small, top_k_per_group
 from gapmart.operators.quantiles import approx_quantiles, exact_quantiles, materialize_small
 from gapmart.sources.tables import stage
 
@@ -166,13 +166,14 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
     ).join(medians, on="school_year", how="inner")
     rate, code = F.col("pct_proficient"), F.col("school_code").asc_nulls_last()
     picks = {
-        "TOP": [rate.desc(), code],
-        "MEDIAN": [F.abs(rate - F.col("_median")).asc(), code],
-        "BOTTOM": [rate.asc(), code],
+        "TOP": top_k_per_group(candidates, ["school_year"], [rate.desc(), code], k),
+        "MEDIAN": nearest_k_per_group(candidates, ["school_year"], "pct_proficient", "_median", k,
+                                      "school_code"),
+        "BOTTOM": top_k_per_group(candidates, ["school_year"], [rate.asc(), code], k),
     }
     out = None
-    for position, order in picks.items():
-        chosen = top_k_per_group(candidates, ["school_year"], order, k).select(
+    for position, ranked in picks.items():
+        chosen = ranked.select(
             "school_year", F.lit(position).alias("position"), "school_code", "school_name",
             "district_name", round_half_away("pct_proficient", 1).alias("pct_prof"),
             F.col("enrollment_in_universe").alias("enrollment"), "_rank")
@@ -245,3 +246,23 @@ def district_proficiency_rollup(mart: DataFrame, district_width: int = 6) -> Dat
         count_if(rated).alias("n_rated"),
         count_if(F.col("suppression_flag") == F.lit(COMPLETE)).alias("n_complete"),
         weighted_mean("pct_proficient", "enrollment_with_data", rated).alias("district_pct_prof"))
+
+
+def district_tier_distribution(mart: DataFrame, district_width: int = 6) -> DataFrame:
+    """Coverage tiers per district, subject and year, with the share of the
+    district's schools that are not Complete -- to find districts whose
+    published results cover far less than the state's do."""
+    flag = F.col("suppression_flag")
+    schools = mart.where(F.col("school_code").isNotNull()).withColumn(
+        "district_code", F.substring("school_code", 1, district_width))
+    agg = schools.groupBy("school_year", "district_code", "subject").agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        count_if(flag == F.lit(COMPLETE)).alias("complete"),
+        count_if(flag == F.lit(PARTIAL)).alias("partial"),
+        count_if(flag == F.lit(SEVERELY)).alias("severely"),
+        count_if(flag == F.lit(NO_DATA)).alias("no_data"),
+        F.sum("enrollment_in_universe").alias("enrollment_in_universe"),
+        F.sum(F.coalesce("enrollment_with_data", F.lit(0).cast("long"))).alias("enrollment_with_data"))
+    return agg.withColumn(
+        "pct_not_complete",
+        round_half_away(safe_ratio(F.col("n_schools") - F.col("complete"), F.col("n_schools"), 100.0), 1))

@@ -134,6 +134,14 @@ def district_proficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.district_proficiency_rollup(_mart(spark, data_dir))
 
 
+def district_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_tier_distribution(_mart(spark, data_dir))
+
+
+def suppression_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.suppression_trend(layers(spark, data_dir)["int_school_subject_grade"])
+
+
 def suppression_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.suppression_analysis_report(_mart(spark, data_dir))
 

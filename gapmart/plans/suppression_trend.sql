@@ -1,0 +1,7 @@
+WITH {layers}
+SELECT school_year, subject, count(*) AS n_cells, count(*) FILTER (WHERE is_suppressed) AS n_suppressed,
+       CAST(sum(enrollment) AS BIGINT) AS students,
+       CAST(COALESCE(sum(enrollment) FILTER (WHERE is_suppressed), 0) AS BIGINT) AS students_suppressed,
+       (round((100.0 * CAST(count(*) FILTER (WHERE is_suppressed) AS DOUBLE) / CAST(count(*) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_cells_suppressed,
+       (round((100.0 * CAST(COALESCE(sum(enrollment) FILTER (WHERE is_suppressed), 0) AS DOUBLE) / CAST(sum(enrollment) AS DOUBLE)) * 10.0) / 10.0 + 0.0) AS pct_students_suppressed
+FROM int_school_subject_grade GROUP BY school_year, subject
