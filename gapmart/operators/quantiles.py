@@ -38,13 +38,13 @@ IN_TASK_MAX_VALUES = 1_000_000
 
 
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoint a derived per-group table and report whether it is small.
+    """Materialise a derived per-group table and report whether it is small.
 
-    The table is written to the session's checkpoint folder (eagerly), its
-    rows are counted from that copy, and it is marked for broadcast only when
-    the count is within ``max_rows``.  Returns the table and the decision.
+    The table is written once as Parquet to the session's shared work folder,
+    its rows are counted from that copy, and it is marked for broadcast only
+    when the count is within ``max_rows``.  Returns the table and the decision.
     """
-    stored = df.checkpoint(eager=True)
+    stored = stage(df, "small-table")
     small = stored.count() <= max_rows
     return (F.broadcast(stored) if small else stored), small
 

@@ -49,6 +49,8 @@ def work_dir(spark: SparkSession) -> str:
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = spark.conf.get(_LOCAL_KEY, None)
     if not local and not spark.sparkContext.master.startswith("local"):
