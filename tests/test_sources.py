@@ -154,3 +154,22 @@ def test_merging_releases_one_at_a_time_equals_one_pass(spark, data_root, scratc
     assert current.exceptAll(once).count() == 0 and once.exceptAll(current).count() == 0
     again = jobs.merge_release(store, a.where(F.col("source_file") == files[-1]))
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
+
+
+def test_load_raw_inputs_counts_and_fails_before_writing(spark, scratch):
+    csv_path = os.path.join(scratch, "results.csv")
+    with open(csv_path, "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n")
+        # Made-up result rows, one repeated.
+        row = "01I001105,ALDER ES,NORTH,School,ELA,03,All,10,10,,2024-25,r.csv,2025-08-20T14:30:00Z"
+        fh.write("\n".join([row, row, row.replace(",03,", ",04,")]) + "\n")
+    r1 = ["2024-25", "01I001", 105, "NORTH", "ALDER ELEMENTARY", 10, 30, 0, 0, 0, 0, 0, 0, 0, 0]
+    _workbook(os.path.join(scratch, "roster.xlsx"), [("School Totals by Grade", [ROSTER_HEADER, r1, r1])])
+    store = TableStore(spark, os.path.join(scratch, "raw"))
+    got = {r["table_name"]: r["n_rows"] for r in
+           jobs.load_raw_inputs(spark, store, csv_path, os.path.join(scratch, "roster.xlsx")).collect()}
+    assert got == {"raw_assessments": 3, "raw_enrollment": 2}
+    with pytest.raises(AnalysisException):
+        jobs.load_raw_inputs(spark, store, os.path.join(scratch, "missing.csv"),
+                             os.path.join(scratch, "roster.xlsx"))
+    assert store.read("raw_assessments").count() == 3 and store.read("raw_enrollment").count() == 2
