@@ -46,9 +46,10 @@ def read_release_stream(spark: SparkSession, release_dir: str, max_files_per_tri
             .parquet(release_dir))
 
 
-def _mart_for_years(expected: DataFrame, stats: DataFrame, years: DataFrame) -> DataFrame:
-    exp = expected.join(years, on="school_year", how="left_semi")
-    obs = stats.join(years, on="school_year", how="left_semi")
+def _mart_for_schools(expected: DataFrame, stats: DataFrame, touched: DataFrame) -> DataFrame:
+    keys = ["school_year", "school_code"]
+    exp = expected.join(touched, on=keys, how="left_semi")
+    obs = stats.join(touched, on=keys, how="left_semi")
     return coverage_mart(exp, obs, MART_KEYS, observed_are_stats=True).select(*MART_COLUMNS)
 
 
@@ -60,11 +61,13 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
     The stream keeps one state row per observed cell: matching rows,
     unsuppressed rows, their rate sum and the carried names -- all mergeable
     sums, so late rows and amendments for finished years simply add in.
-    After each batch the changed cells replace their stored versions, and the
-    mart partitions of the years they belong to are recomputed from the
-    static roster and the stored cell stats.  The final stored mart equals
-    the batch mart over all rows, whatever the order and size of batches.
-    Years with roster rows but no results stay 'No Data'.
+    After each batch the changed cells replace their stored versions; mart
+    rows are recomputed only for the (year, school) keys the batch touched,
+    from the static roster and the stored cell stats, and merged with the
+    untouched stored rows of those years, so the aggregation work follows
+    the batch size.  The final stored mart equals the batch mart over all
+    rows, whatever the order and size of batches.  Years with roster rows but
+    no results stay 'No Data'.
     """
     expected = expected_cells(enrollment_long(stage_enrollment(enrollment)))
     if not store.exists(MART_TABLE):
@@ -79,9 +82,10 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         changed = stage(changed.select(*_STATS_COLUMNS), "changed-cells")
-        years = changed.select("school_year").distinct()
         if changed.isEmpty():
             return
+        years = changed.select("school_year").distinct()
+        touched = changed.select("school_year", "school_code").distinct()
         if store.exists(CELL_STATS_TABLE):
             stored = with_column_order(store.read(CELL_STATS_TABLE), _STATS_COLUMNS)
             kept = (stored.join(years, on="school_year", how="left_semi")
@@ -91,7 +95,10 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
             cells = changed
         cells = stage(cells, "cell-stats")
         store.replace_partitions(cells, CELL_STATS_TABLE, ["school_year"])
-        mart = _mart_for_years(expected, cells, years)
+        fresh = _mart_for_schools(expected, cells, touched)
+        kept_rows = (stored_mart(store).join(years, on="school_year", how="left_semi")
+                     .join(touched, on=["school_year", "school_code"], how="left_anti"))
+        mart = stage(kept_rows.unionByName(fresh), "mart-rows")
         store.replace_partitions(mart, MART_TABLE, ["school_year"])
 
     writer = (cell_state.writeStream.outputMode("update")
