@@ -65,40 +65,45 @@ def run_declared_tests(stg_enrollment: DataFrame, cells: DataFrame, mart: DataFr
     repeat; for accepted values the distinct values outside the list; for the
     range test the rows outside 0 to 100; for the last test the rows where a
     NULL rate and the No Data tier disagree.  Every key includes the year.
-    """
-    def n_repeated(df, cols):
-        return check_unique(df, cols).groupBy().agg(F.count(F.lit(1)).alias("failures"))
-
-    def n_outside(df, col, values):
-        return check_accepted_values(df, col, values).groupBy().agg(F.count(F.lit(1)).alias("failures"))
 
-    stg_counts = stg_enrollment.groupBy().agg(
-        count_if(F.col("school_code").isNull()).alias("stg_school_code_not_null"))
-    mart_counts = mart.groupBy().agg(
+    One grouped pass per layer gives its grain test (and the roster's NULL
+    count), and one global pass gives the mart's row tests; distinct counts
+    of bad labels are partial distinct aggregates.
+    """
+    def grain(df, cols):
+        per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        keyed = None
+        for c in cols:
+            keyed = F.col(c).isNotNull() if keyed is None else keyed & F.col(c).isNotNull()
+        return per_key, count_if(keyed & (F.col("_n") > 1))
+
+    stg_keys, stg_repeats = grain(stg_enrollment, ["school_year", "school_code"])
+    stg = stg_keys.groupBy().agg(
+        F.coalesce(F.sum(F.when(F.col("school_code").isNull(), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("stg_school_code_not_null"),
+        stg_repeats.alias("stg_school_code_unique"))
+    cell_keys, cell_repeats = grain(cells, ["school_year", "school_code", "subject", "grade"])
+    cell = cell_keys.groupBy().agg(cell_repeats.alias("cells_grain_unique"))
+    mart_keys, mart_repeats = grain(mart, ["school_year", "school_code", "subject"])
+    mart_grain = mart_keys.groupBy().agg(mart_repeats.alias("mart_grain_unique"))
+    rate, flag, subject = F.col("pct_proficient"), F.col("suppression_flag"), F.col("subject")
+    mart_rows = mart.groupBy().agg(
         count_if(F.col("school_code").isNull()).alias("mart_school_code_not_null"),
-        count_if(F.col("subject").isNull()).alias("mart_subject_not_null"),
-        count_if(F.col("suppression_flag").isNull()).alias("mart_flag_not_null"),
-        count_if(F.col("pct_proficient").isNotNull()
-                 & ~F.col("pct_proficient").between(0.0, 100.0)).alias("mart_rate_range"),
-        count_if(F.col("pct_proficient").isNull()
-                 != F.coalesce(F.col("suppression_flag") == F.lit(NO_DATA), F.lit(False))
-                 ).alias("mart_rate_null_iff_no_data"))
+        count_if(subject.isNull()).alias("mart_subject_not_null"),
+        F.count_distinct(F.when(~subject.isin(*MART_SUBJECTS), subject)).alias("mart_subject_accepted"),
+        count_if(flag.isNull()).alias("mart_flag_not_null"),
+        F.count_distinct(F.when(~flag.isin(*TIERS), flag)).alias("mart_flag_accepted"),
+        count_if(rate.isNotNull() & ~rate.between(0.0, 100.0)).alias("mart_rate_range"),
+        count_if(rate.isNull() != F.coalesce(flag == F.lit(NO_DATA), F.lit(False)))
+        .alias("mart_rate_null_iff_no_data"))
     parts = [
-        _stack(stg_counts, ["stg_school_code_not_null"], "test_name", "failures"),
-        n_repeated(stg_enrollment, ["school_year", "school_code"]).select(
-            F.lit("stg_school_code_unique").alias("test_name"), "failures"),
-        n_repeated(cells, ["school_year", "school_code", "subject", "grade"]).select(
-            F.lit("cells_grain_unique").alias("test_name"), "failures"),
-        _stack(mart_counts, ["mart_school_code_not_null", "mart_subject_not_null"], "test_name", "failures"),
-        n_outside(mart, "subject", MART_SUBJECTS).select(
-            F.lit("mart_subject_accepted").alias("test_name"), "failures"),
-        _stack(mart_counts, ["mart_flag_not_null"], "test_name", "failures"),
-        n_outside(mart, "suppression_flag", TIERS).select(
-            F.lit("mart_flag_accepted").alias("test_name"), "failures"),
-        _stack(mart_counts, ["mart_rate_range"], "test_name", "failures"),
-        n_repeated(mart, ["school_year", "school_code", "subject"]).select(
-            F.lit("mart_grain_unique").alias("test_name"), "failures"),
-        _stack(mart_counts, ["mart_rate_null_iff_no_data"], "test_name", "failures"),
+        _stack(stg, ["stg_school_code_not_null", "stg_school_code_unique"], "test_name", "failures"),
+        _stack(cell, ["cells_grain_unique"], "test_name", "failures"),
+        _stack(mart_rows, ["mart_school_code_not_null", "mart_subject_not_null", "mart_subject_accepted",
+                           "mart_flag_not_null", "mart_flag_accepted", "mart_rate_range"],
+               "test_name", "failures"),
+        _stack(mart_grain, ["mart_grain_unique"], "test_name", "failures"),
+        _stack(mart_rows, ["mart_rate_null_iff_no_data"], "test_name", "failures"),
     ]
     out = parts[0]
     for p in parts[1:]:

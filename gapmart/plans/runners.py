@@ -22,7 +22,7 @@ from gapmart.plans.models import school_subject_grade_cells as _cells
 from gapmart.plans.models import stage_assessments as _stage_a
 from gapmart.plans.models import stage_enrollment as _stage_e
 from gapmart.session import fresh_path
-from gapmart.sources.tables import TableStore
+from gapmart.sources.tables import TableStore, stage
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,14 @@ def _mart(spark, data_dir):
     return layers(spark, data_dir)["school_subject_proficiency"]
 
 
+def _with_staged_mart(spark, data_dir):
+    """Layers whose mart is written once to the work folder, for jobs that
+    read the mart many times (check and report bundles)."""
+    lay = layers(spark, data_dir)
+    lay["school_subject_proficiency"] = stage(lay["school_subject_proficiency"], "mart")
+    return lay
+
+
 # Layers -----------------------------------------------------------------------
 
 def stage_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +151,13 @@ def suppression_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppression_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.suppression_analysis_report(_mart(spark, data_dir))
+    return jobs.suppression_analysis_report(_with_staged_mart(spark, data_dir)["school_subject_proficiency"])
 
 
 # Checks -----------------------------------------------------------------------
 
 def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layers(spark, data_dir)
+    lay = _with_staged_mart(spark, data_dir)
     return quality.run_declared_tests(lay["stg_enrollment"], lay["int_school_subject_grade"],
                                       lay["school_subject_proficiency"])
 
@@ -194,11 +202,11 @@ def spot_check_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_smoke_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.verify_smoke_checks(layers(spark, data_dir))
+    return jobs.verify_smoke_checks(_with_staged_mart(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.quality_report(layers(spark, data_dir))
+    return jobs.quality_report(_with_staged_mart(spark, data_dir))
 
 
 # Audits -----------------------------------------------------------------------
@@ -257,7 +265,7 @@ def recompute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.layer_audit_report(layers(spark, data_dir))
+    return jobs.layer_audit_report(_with_staged_mart(spark, data_dir))
 
 
 def explicit_suppression_cells(spark: SparkSession, data_dir: str) -> DataFrame:
