@@ -18,7 +18,6 @@ from gapmart.plans import audit, extensions, jobs, quality, releases, reports
 from gapmart.plans.models import build_layers
 from gapmart.plans.models import enrollment_long as _enrollment_long
 from gapmart.plans.models import relevant_assessments as _relevant
-from gapmart.plans.models import school_subject_grade_cells as _cells
 from gapmart.plans.models import stage_assessments as _stage_a
 from gapmart.plans.models import stage_enrollment as _stage_e
 from gapmart.session import fresh_path

@@ -11,7 +11,6 @@ values recomputed from state, which makes a replayed batch harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapmart.plans.models import (
