@@ -26,10 +26,26 @@ from gapmart.sources.tables import TableStore, stage
 log = logging.getLogger(__name__)
 
 
+TABLES = ("assessments", "enrollment", "district_enrollment")
+
+
+class _Tables(dict):
+    """The input tables of a folder, each read (file listing and footers)
+    only when a query first asks for it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__()
+        self._spark, self._base = spark, data_dir.rstrip("/")
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(name)
+        self[name] = self._spark.read.parquet(f"{self._base}/{name}.parquet")
+        return self[name]
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    base = data_dir.rstrip("/")
-    return {name: spark.read.parquet(f"{base}/{name}.parquet")
-            for name in ("assessments", "enrollment", "district_enrollment")}
+    return _Tables(spark, data_dir)
 
 
 def layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
