@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,32 +37,26 @@ def get_spark(app_name: str = "gapmart", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job-owned tables.
+    """The shared folder for checkpoints and staged tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only in local mode, when
-    that is unset, a fresh temporary folder is made and registered; on a
-    cluster an unset setting is an error, because a machine-local folder is
-    not visible to every executor and does not survive their loss.
+    It is the session's ``spark.checkpoint.dir``; where that is unset, a folder
+    below the session's warehouse, which all executors share as well.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
-                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    local = spark.conf.get(_LOCAL_KEY, None)
-    if not local and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    if not local:
-        local = tempfile.mkdtemp(prefix="gapmart-run-", dir=os.environ.get("TMPDIR", "/tmp"))
-        spark.conf.set(_LOCAL_KEY, local)
-        spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-_LOCAL_KEY = "gapmart.local.work.dir"
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                  or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Spark's file system delete ``path``, a folder this run made, when the
+    application ends.  Until then any DataFrame may still read it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapmart.session import drop_at_exit, fresh_path
+
 
 class TableStore:
     """Named Parquet tables below ``root``."""
@@ -74,10 +76,11 @@ class TableStore:
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new Parquet folder in the shared work folder and read
     it back: a materialised copy that cuts the lineage, survives executor
-    loss, and can be read while its sources are being replaced."""
-    from gapmart.session import fresh_path
+    loss, and can be read while its sources are being replaced.  The copy is
+    deleted when the application ends."""
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
+    drop_at_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
