@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.packing import pack_documents
 from gapmart.llm.quality_rules import quality_counts
+from gapmart.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_counts(_table(spark, data_dir, "documents"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
