@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapmart.llm.decontamination import benchmark_hits, covered_words
 from gapmart.llm.packing import pack_documents
 from gapmart.llm.quality_rules import quality_counts
 from gapmart.llm.simhash import near_duplicates
+from gapmart.llm.token_counts import section_tokens
+from gapmart.llm.warc import archive_pages, page_id_of
+from gapmart.session import drop_at_exit, fresh_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +38,26 @@ def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size, digest and kind of each record."""
+    folder = fresh_path(spark, "warc")
+    chunks = archive_pages(_table(spark, data_dir, "pages"), folder, with_content=False)
+    drop_at_exit(spark, folder)
+    return chunks.where("last").select(
+        page_id_of("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("sha1_so_far").alias("payload_digest"), "record_type", page_id_of("refers_to").alias("refers_to"))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return section_tokens(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark windows, and of which items."""
+    hits = benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = covered_words("ranges")
+    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
