@@ -11,6 +11,7 @@ from gapmart.llm.decontamination import benchmark_hits, covered_words
 from gapmart.llm.packing import pack_documents
 from gapmart.llm.quality_rules import quality_counts
 from gapmart.llm.simhash import near_duplicates
+from gapmart.llm.suffix_dedup import removal_digests
 from gapmart.llm.token_counts import section_tokens
 from gapmart.llm.warc import archive_pages, page_id_of
 from gapmart.session import drop_at_exit, fresh_path
@@ -61,3 +62,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = covered_words("ranges")
     return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    return removal_digests(_table(spark, data_dir, "documents"))
