@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmart.llm.decontamination import benchmark_hits, covered_words
+from gapmart.llm.html_text import extract_pages
+from gapmart.llm.language import identify_languages
 from gapmart.llm.packing import pack_documents
+from gapmart.llm.quality_classifier import score_quality
 from gapmart.llm.quality_rules import quality_counts
 from gapmart.llm.simhash import near_duplicates
 from gapmart.llm.suffix_dedup import removal_digests
@@ -67,3 +70,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     return removal_digests(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document."""
+    return identify_languages(_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
