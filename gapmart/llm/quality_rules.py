@@ -15,8 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.sources.tables import stage
-
 _WORD = r"[^\x20\x09-\x0D]"
 _GAP = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
@@ -88,9 +86,11 @@ def of_text(text: Column) -> Count:
     return lambda name: COUNTS[name](text)
 
 
-def order_rules(docs: DataFrame, rules: tuple[str, ...] = tuple(RULES), sample_rows: int = 2000) -> list[str]:
+def order_rules(docs: DataFrame, rules: tuple[str, ...] = tuple(RULES), sample_rows: int = 1000) -> list[str]:
     """Rule names by rejections per second on at most ``sample_rows`` rows."""
-    sample = stage(docs.select("text").limit(sample_rows), "rule-sample")
+    # head() reads only as many partitions as it needs, where limit() asks each of them.
+    rows = docs.select(F.col("text").cast("string")).head(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string").coalesce(1)
     worth = {}
     for name in rules:
         began = time.perf_counter()
