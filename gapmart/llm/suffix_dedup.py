@@ -260,8 +260,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(``row_id``, ``spans``): the bytes [start, end) of each text that repeated strings cover."""
     runs = stage(corpus_runs(texts, length), "runs")
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
-    shared = stage(runs.join(anchors.where("n > 1").select("anchor", (F.col("lo") != F.col("hi")).alias("mixed")), "anchor"),
-                   "shared-runs")
+    # Stored, so that the join has a shuffle of its own, which can split the runs of a frequent anchor.
+    repeated = stage(anchors.where("n > 1").select("anchor", (F.col("lo") != F.col("hi")).alias("mixed")), "anchors")
+    shared = stage(runs.join(repeated, "anchor"), "shared-runs")
     mixed = shared.where("mixed")
     kinds = stage(mixed.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "place")).alias("run"))
                   .select("anchor", "digest", "n", "run.*"), "run-kinds")

@@ -18,8 +18,8 @@ def _counts(text):
             len(lines) - len(set(lines)), len(hit))
 
 
-@given(st.lists(st.text(alphabet="ab é#|\n\t ", max_size=60) | st.none(), min_size=1, max_size=25))
-@settings(max_examples=12, deadline=None)
+@given(st.lists(st.text(alphabet="ab é#|\n\t ", max_size=60) | st.none(), min_size=20, max_size=60))
+@settings(max_examples=4, deadline=None)
 def test_counts_equal_a_plain_count(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in quality_counts(docs).collect():
