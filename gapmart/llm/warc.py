@@ -153,7 +153,8 @@ def read_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
                 if rows:
                     yield _batch(rows)
 
-    return archives.repartition("archive").mapInArrow(read, _CHUNKS_DDL)
+    # One task an archive: the paths are few bytes, so Spark would else merge them into one task.
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, _CHUNKS_DDL)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
