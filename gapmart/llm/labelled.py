@@ -22,8 +22,12 @@ def training_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     Documents are taken by the hash of their id, from outside the held-out fold.
     """
     known = labels.where(F.col("label").isNotNull() & ~held_out()).select("doc_id", "label")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
+    # A share that leaves about twice as many as needed keeps the ranking small at any size.
+    share = known.groupBy("label").agg((F.lit(2.0 * per_label) / F.count(F.lit(1))).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    drawn = known.join(share, "label").where(draw < F.col("share"))
+    order = Window.partitionBy("label").orderBy(draw, "doc_id")
+    chosen = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
     rows = docs.where(F.col("text") != "").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(
         F.broadcast(chosen), "doc_id")  # per_label rows for each label at most
     return sorted((r["text"], r["label"]) for r in rows.select("text", "label").limit(50 * per_label).collect())
