@@ -2,9 +2,7 @@
 
 ``percentile`` keeps every distinct value of a group in one buffer, which
 fails when one group holds a large share of the rows.  ``exact_quantiles``
-first counts every group.  Groups proven small (at most ``in_task_max``
-values) are sorted in one task each; otherwise the exact order statistics
-are selected in three distributed passes:
+selects the exact order statistics in three distributed passes:
 
 1. per group, the count and a bounded-memory sketch (``percentile_approx``)
    that brackets every wanted rank between two values;
@@ -28,40 +26,14 @@ from pyspark.sql import functions as F
 
 from gapmart.sources.tables import stage
 
-# Largest per-group table that is broadcast to the executors; beyond it the
-# join is a regular shuffle join and adaptive execution handles skew.
-BROADCAST_MAX_ROWS = 200_000
-
-# Largest group whose values are sorted in one task (about 8 MB of doubles);
-# larger groups use the distributed selection.
-IN_TASK_MAX_VALUES = 1_000_000
-
-
-def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a derived per-group table and report whether it is small.
-
-    The table is written once as Parquet to the session's shared work folder,
-    its rows are counted from that copy, and it is marked for broadcast only
-    when the count is within ``max_rows``.  Returns the table and the decision.
-    """
-    stored = stage(df, "small-table")
-    small = stored.count() <= max_rows
-    return (F.broadcast(stored) if small else stored), small
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str], accuracy: int = 10_000,
-                    with_stats: bool = True, in_task_max: int = IN_TASK_MAX_VALUES) -> DataFrame:
+                    with_stats: bool = True) -> DataFrame:
     """Exact continuous quantiles of ``value`` per group, NULLs ignored.
 
     Returns one row per group with at least one non-NULL value: the keys,
     then (with ``with_stats``) ``n``, ``min``, ``max`` and ``mean``, then one
     column per name in ``names``.
-
-    The first pass counts every group.  When the largest group has at most
-    ``in_task_max`` values, each group's values are sorted in one task and
-    the order statistics read off directly; otherwise the bracketed
-    distributed selection described above runs, whatever the group sizes.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -77,12 +49,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.avg("_v").alias("_mean"),
         F.percentile_approx("_v", lo_probs + hi_probs, accuracy).alias("_b"))
-    stats, _ = materialize_small(stats)
-    largest = stats.agg(F.max("_n")).first()[0] or 0
-    if largest <= in_task_max:
-        wide = _sorted_in_task(vals, keys, probs, names)
-    else:
-        wide = _distributed(vals, stats, keys, probs, names)
+    stats = stage(stats, "group-stats")
+    wide = _distributed(vals, stats, keys, probs, names)
     if not with_stats:
         return wide
     head = stats.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"),
@@ -94,21 +62,6 @@ def _interpolate(v0, v1, h, k0):
     return v0 + (h - k0.cast("double")) * (v1 - v0)
 
 
-def _sorted_in_task(vals: DataFrame, keys: list[str], probs: list[float], names) -> DataFrame:
-    """Order statistics from each group's sorted values (groups proven small)."""
-    grouped = vals.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_s"))
-    n = F.size("_s")
-    cols = []
-    for p, name in zip(probs, names):
-        h = (n - 1).cast("double") * F.lit(p)
-        k0 = F.floor(h).cast("int")
-        k1 = F.least(k0 + 1, n - 1)
-        v0 = F.element_at("_s", k0 + 1)
-        v1 = F.element_at("_s", k1 + 1)
-        cols.append(_interpolate(v0, v1, h, k0).alias(name))
-    return grouped.select(*keys, *cols)
-
-
 def _distributed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: list[float], names) -> DataFrame:
     """Order statistics by bracketed selection; no group is gathered."""
     m = len(probs)
@@ -153,9 +106,9 @@ def _distributed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: list
 
 def _verified_brackets(vals: DataFrame, per_q: DataFrame, keys: list[str]) -> DataFrame:
     """Count values below and inside each bracket; widen any that miss."""
-    per_q, _ = materialize_small(per_q)
+    per_q = stage(per_q, "brackets")
     counted = _count_bracket(vals, per_q, keys)
-    counted, _ = materialize_small(counted)
+    counted = stage(counted, "brackets")
     ok = (F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inside") >= F.col("_k1") + 1)
     if counted.where(~ok).limit(1).count() == 0:
         return counted
@@ -163,8 +116,8 @@ def _verified_brackets(vals: DataFrame, per_q: DataFrame, keys: list[str]) -> Da
         *keys, "_n", "_min", "_max", "_i", "_p", "_h", "_k0", "_k1",
         F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
         F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"))
-    widened, _ = materialize_small(widened)
-    recounted, _ = materialize_small(_count_bracket(vals, widened, keys))
+    widened = stage(widened, "brackets")
+    recounted = stage(_count_bracket(vals, widened, keys), "brackets")
     return recounted
 
 

@@ -7,7 +7,7 @@ semi or anti joins on those keys, so nothing fans out before de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import count_if, key_length, next_school_year, round_half_away, safe_ratio
@@ -28,6 +28,12 @@ LAYER_ORDER = ("raw_assessments", "raw_enrollment", "stg_assessments", "stg_enro
                "int_enrollment_long", "int_school_subject_grade", "school_subject_proficiency")
 
 
+#: The input tables that each layer is made from.
+LAYER_INPUTS = {name: {"assessments", "enrollment"} for name in LAYER_ORDER} | {
+    "raw_assessments": {"assessments"}, "stg_assessments": {"assessments"},
+    "raw_enrollment": {"enrollment"}, "stg_enrollment": {"enrollment"}, "int_enrollment_long": {"enrollment"}}
+
+
 def layer_counts(layers: dict[str, DataFrame | None], order=LAYER_ORDER) -> DataFrame:
     """Row count of every layer in order, with a presence flag.
 
@@ -35,7 +41,7 @@ def layer_counts(layers: dict[str, DataFrame | None], order=LAYER_ORDER) -> Data
     the present layers are counted in one job.
     """
     present = {name: layers.get(name) for name in order if layers.get(name) is not None}
-    spark = next(iter(present.values())).sparkSession if present else None
+    spark = SparkSession.active()
     order_rows = spark.createDataFrame([(i, name) for i, name in enumerate(order)],
                                        "_pos int, layer string")
     if present:

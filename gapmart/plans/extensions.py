@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import any_null, map_values, sum_components, weighted_mean
-from gapmart.operators.quantiles import materialize_small
+from gapmart.sources.tables import stage
 from gapmart.plans.models import coverage_mart, expected_cells
 from gapmart.plans.schema import GRADES, MART_SUBJECTS, SCHOOL, SUBJECT_MAP
 
@@ -68,7 +68,7 @@ def impute_suppressed_rates(cells: DataFrame, district_width: int = 6) -> DataFr
         weighted_mean("pct_proficient", "enrollment", ok).alias("_district"))
     state = base.groupBy("school_year", "subject", "grade").agg(
         weighted_mean("pct_proficient", "enrollment", ok).alias("_state"))
-    state, _ = materialize_small(state)
+    state = stage(state, "per-group")
     out = (base.join(school, on=["school_year", "school_code", "subject"], how="left")
            .join(district, on=["school_year", "district_code", "subject", "grade"], how="left")
            .join(state, on=["school_year", "subject", "grade"], how="left"))

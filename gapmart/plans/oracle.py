@@ -1,28 +1,11 @@
-"""Reference SQL for the queries, as DuckDB text, loaded from the .sql files
-beside this module.  Each file is named for the query whose result it
-states; ``layers.sql`` holds the shared pipeline layers as CTEs."""
+"""Reference SQL for some queries, as DuckDB text in the .sql files beside this module."""
 
 from __future__ import annotations
 
 from importlib import resources
 
-_LAYERS_MARK = "{layers}"
-
-
-def _read(name: str) -> str:
-    return resources.files("gapmart.plans").joinpath(name).read_text(encoding="utf-8")
-
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> DuckDB SQL over views ``assessments``, ``enrollment`` and
-    ``district_enrollment``."""
-    layers = _read("layers.sql").strip().rstrip(",") if resources.files("gapmart.plans").joinpath(
-        "layers.sql").is_file() else ""
-    out = {}
-    for entry in sorted(resources.files("gapmart.plans").iterdir(), key=lambda p: p.name):
-        name = entry.name
-        if not name.endswith(".sql") or name == "layers.sql":
-            continue
-        text = entry.read_text(encoding="utf-8")
-        out[name[:-4]] = text.replace(_LAYERS_MARK, layers)
-    return out
+    """Query name -> DuckDB SQL over views named as the input tables."""
+    files = (f for f in resources.files("gapmart.plans").iterdir() if f.name.endswith(".sql"))
+    return {f.name.removesuffix(".sql"): f.read_text(encoding="utf-8") for f in sorted(files, key=lambda f: f.name)}

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import count_if, round_half_away, safe_ratio
-from gapmart.operators.quantiles import materialize_small
 from gapmart.plans.schema import ALL_STUDENTS, ASSESSMENTS, GRADES, SCHOOL, SUBJECT_MAP
 
 RESULT_CELL = ("school_year", "full_code", "education_agency_type", "indicator_subtype",
@@ -20,20 +19,8 @@ ALL_COLUMNS = tuple(f.name for f in ASSESSMENTS.fields)
 
 
 def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
-    """Full rows published more than once in identical form (NULL equals NULL).
-
-    Nearly every row is unique, so grouping all rows by all thirteen columns
-    would shuffle the whole feed for nothing.  Instead a 64-bit hash of each
-    row is counted first (a fixed-width partial aggregate); only rows whose
-    hash repeats are grouped by their full value, which also removes hash
-    collisions, so the result is exact.
-    """
-    hashed = assessments.select(*ALL_COLUMNS, F.xxhash64(*ALL_COLUMNS).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    # Broadcast only when the repeated hashes are proven few; else a shuffle join.
-    repeated, _ = materialize_small(repeated)
-    candidates = hashed.join(repeated, on="_h", how="left_semi").drop("_h")
-    copies = candidates.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Full rows published more than once in identical form (NULL equals NULL)."""
+    copies = assessments.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     return copies.where(F.col("n_copies") > 1).select(
         "school_year", "full_code", "education_agency_type", "indicator_subtype", "grade_level",
         "report_subgroup", "published_at", "n_copies")
@@ -42,31 +29,10 @@ def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
 def amended_result_cells(assessments: DataFrame) -> DataFrame:
     """Cells published with more than one set of values across releases.
 
-    A cell has a single version exactly when each value column is constant
-    over its rows: all NULL, or never NULL with minimum equal to maximum.
-    Step one tests this with one fixed-width aggregate per 64-bit hash of the
-    cell key; a hash collision can only merge cells and make them look
-    amended, never hide an amended cell.  Step two recounts rows, versions
-    and times exactly, by the real cell key, for the flagged cells only.
+    Rows of one version collapse before the shuffle, then the versions of each
+    cell are counted.
     """
-    values = ("advanced", "proficient", "indicator_value")
-    hashed = assessments.select(*RESULT_CELL, *values, "published_at",
-                                F.xxhash64(*RESULT_CELL).alias("_h"))
-    n = F.count(F.lit(1))
-    per_hash = hashed.groupBy("_h").agg(
-        n.alias("_rows"),
-        *[agg(c).alias(f"_{name}_{c}") for c in values
-          for name, agg in (("n", F.count), ("lo", F.min), ("hi", F.max))])
-
-    def constant(c):
-        return (F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows"))
-                                           & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}")))
-
-    flagged = per_hash.where(~(constant(values[0]) & constant(values[1]) & constant(values[2]))).select("_h")
-    # Broadcast only when the flagged hashes are proven few; else a shuffle join.
-    flagged, _ = materialize_small(flagged)
-    rows = hashed.join(flagged, on="_h", how="left_semi")
-    per_version = rows.groupBy(*RESULT_CELL, *values).agg(
+    per_version = assessments.groupBy(*RESULT_CELL, "advanced", "proficient", "indicator_value").agg(
         F.count(F.lit(1)).alias("_n"), F.min("published_at").alias("_first"),
         F.max("published_at").alias("_last"))
     per_cell = per_version.groupBy(*RESULT_CELL).agg(

@@ -27,7 +27,7 @@ from gapmart.functions.columns import (
 )
 from gapmart.operators.aggregates import share_of_group
 from gapmart.operators.ordering import nearest_k_per_group, ordinal, sorted_small, top_k_per_group
-from gapmart.operators.quantiles import approx_quantiles, exact_quantiles, materialize_small
+from gapmart.operators.quantiles import approx_quantiles, exact_quantiles
 from gapmart.sources.tables import stage
 
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
@@ -158,7 +158,7 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
         "enrollment_in_universe", "suppression_flag"), "example-schools")
     medians = exact_quantiles(of_subject, ["school_year"], "pct_proficient", [0.5], ["_median"],
                               with_stats=False)
-    medians, _ = materialize_small(medians)
+    medians = stage(medians, "per-group")
     candidates = of_subject.where(
         (F.col("suppression_flag") == F.lit(COMPLETE))
         & (F.col("enrollment_in_universe") > F.lit(min_size))

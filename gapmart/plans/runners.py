@@ -9,7 +9,7 @@ write below the session's shared work folder, in a folder of their own.
 
 from __future__ import annotations
 
-import logging
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,9 @@ from gapmart.plans.models import enrollment_long as _enrollment_long
 from gapmart.plans.models import relevant_assessments as _relevant
 from gapmart.plans.models import stage_assessments as _stage_a
 from gapmart.plans.models import stage_enrollment as _stage_e
-from gapmart.session import fresh_path
+from gapmart.session import work_dir
 from gapmart.sources.tables import TableStore, stage
 
-log = logging.getLogger(__name__)
-
-
 TABLES = ("assessments", "enrollment", "district_enrollment")
 
 
@@ -58,9 +55,10 @@ def _mart(spark, data_dir):
 
 
 def _with_staged_mart(spark, data_dir):
-    """Layers whose mart is written once to the work folder, for jobs that
-    read the mart many times (check and report bundles)."""
+    """Layers whose cells and mart are written once to the work folder, for jobs
+    that read them many times (check and report bundles)."""
     lay = layers(spark, data_dir)
+    lay["int_school_subject_grade"] = stage(lay["int_school_subject_grade"], "cells")
     lay["school_subject_proficiency"] = stage(lay["school_subject_proficiency"], "mart")
     return lay
 
@@ -227,7 +225,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits -----------------------------------------------------------------------
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.layer_counts(layers(spark, data_dir))
+    """Rows of every layer; a layer whose input table is missing is not present."""
+    inputs = TableStore(spark, data_dir)
+    found = {t for t in ("assessments", "enrollment") if inputs.exists(f"{t}.parquet")}
+    lay = layers(spark, data_dir) if len(found) == 2 else build_layers(
+        *[load_tables(spark, data_dir)[t] if t in found else None for t in ("assessments", "enrollment")])
+    return audit.layer_counts({name: lay[name] for name in audit.LAYER_ORDER if audit.LAYER_INPUTS[name] <= found})
 
 
 def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,26 +346,27 @@ def imputed_state_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs that store tables ------------------------------------------------------
 
+def _store(spark: SparkSession, label: str, data_dir: str) -> TableStore:
+    """The store that a job keeps for one input folder, the same in every run."""
+    return TableStore(spark, f"{work_dir(spark)}/{label}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def build_proficiency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds and stores the mart in a new store folder; logs the declared tests."""
+    """Builds and stores the mart, replacing any earlier one; the view
+    ``declared_test_results`` has the failures of each declared test."""
     t = load_tables(spark, data_dir)
-    store = TableStore(spark, fresh_path(spark, "mart-store"))
-    mart, tests = jobs.build_proficiency_mart(store, t["assessments"], t["enrollment"])
-    for row in tests.collect():
-        log.info("declared test %s: %s failures", row["test_name"], row["failures"])
-    return mart
+    return jobs.build_proficiency_mart(_store(spark, "mart", data_dir), t["assessments"], t["enrollment"])[0]
 
 
 def rebuild_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the mart, then rebuilds its latest roster year in place."""
     t = load_tables(spark, data_dir)
-    store = TableStore(spark, fresh_path(spark, "mart-store"))
+    store = _store(spark, "rebuilt-mart", data_dir)
     jobs.build_proficiency_mart(store, t["assessments"], t["enrollment"])
     year = t["enrollment"].agg(F.max("school_year")).first()[0]
     return jobs.rebuild_school_year(store, t["assessments"], t["enrollment"], year)
 
 
 def latest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the whole results table, as one release, into a new current-results store."""
-    store = TableStore(spark, fresh_path(spark, "current-results"))
-    return jobs.merge_release(store, load_tables(spark, data_dir)["assessments"])
+    """Merges the releases of the results table, in order, into the store of current results."""
+    return jobs.merge_releases(_store(spark, "current-results", data_dir), load_tables(spark, data_dir)["assessments"])

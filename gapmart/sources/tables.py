@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +35,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        """True when the table can be read (it has been written at least once)."""
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        """Whether the table's folder is there; a damaged table is one that exists."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

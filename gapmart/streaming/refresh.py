@@ -1,16 +1,16 @@
 """Structured Streaming jobs that keep stored tables current as releases arrive.
 
-Result files land in a folder in publication order.  Each job reads them
-with the file source (``maxFilesPerTrigger`` bounds a micro-batch) and keeps
-its progress and aggregation state in a checkpoint folder, so a restarted
-query resumes after the last committed batch and counts no row twice.  Sinks
-are ``foreachBatch`` functions that replace whole keys or partitions with
-values recomputed from state, which makes a replayed batch harmless.
+Result files land in a folder in publication order.  Each job reads them with
+the file source and keeps its progress in a checkpoint folder.  A micro-batch
+is summed and stored in a folder of its own, ``batch_id=N``, so a replayed batch
+overwrites only itself, and no stored sum is ever the one copy of older rows
+while it is written.  What users read is derived from all batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapmart.plans.models import (
@@ -26,12 +26,14 @@ from gapmart.plans.models import (
 )
 from gapmart.plans.releases import release_arrival_counts as arrival_counts
 from gapmart.plans.schema import ASSESSMENTS, MART_COLUMNS
-from gapmart.sources.tables import TableStore, stage, with_column_order
+from gapmart.sources.tables import TableStore, with_column_order
 
 MART_TABLE = "school_subject_proficiency"
 CELL_STATS_TABLE = "observed_cell_stats"
 ARRIVALS_TABLE = "release_arrival_counts"
-_STATS_COLUMNS = (*CELL_KEYS, "_m", "_u", "_r", "_sn", "_dn")
+_CELL_STATS = (", ".join(f"{k} string" for k in CELL_KEYS)
+               + ", _m long, _u long, _r double, _sn string, _dn string, batch_id long")
+_ARRIVALS = "source_file string, school_year string, n_rows long, n_in_scope long, first_published timestamp, batch_id long"
 
 
 def read_release_stream(spark: SparkSession, release_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -45,11 +47,17 @@ def read_release_stream(spark: SparkSession, release_dir: str, max_files_per_tri
             .parquet(release_dir))
 
 
-def _mart_for_schools(expected: DataFrame, stats: DataFrame, touched: DataFrame) -> DataFrame:
-    keys = ["school_year", "school_code"]
-    exp = expected.join(touched, on=keys, how="left_semi")
-    obs = stats.join(touched, on=keys, how="left_semi")
-    return coverage_mart(exp, obs, MART_KEYS, observed_are_stats=True).select(*MART_COLUMNS)
+def _start(stream: DataFrame, apply_batch, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def _mart_of(store: TableStore, expected: DataFrame) -> DataFrame:
+    """The mart of the ``expected`` cells over the sums of all stored batches."""
+    stats = store.read(CELL_STATS_TABLE, _CELL_STATS).groupBy(*CELL_KEYS).agg(
+        F.sum("_m").alias("_m"), F.sum("_u").alias("_u"), F.sum("_r").alias("_r"),
+        F.max("_sn").alias("_sn"), F.max("_dn").alias("_dn"))
+    return coverage_mart(expected, stats, MART_KEYS, observed_are_stats=True).select(*MART_COLUMNS)
 
 
 def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment: DataFrame,
@@ -57,83 +65,38 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
                              max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the stored mart current while result files arrive.
 
-    The stream keeps one state row per observed cell: matching rows,
-    unsuppressed rows, their rate sum and the carried names -- all mergeable
-    sums, so late rows and amendments for finished years simply add in.
-    After each batch the changed cells replace their stored versions; mart
-    rows are recomputed only for the (year, school) keys the batch touched,
-    from the static roster and the stored cell stats, and merged with the
-    untouched stored rows of those years, so the aggregation work follows
-    the batch size.  The final stored mart equals the batch mart over all
-    rows, whatever the order and size of batches.  Years with roster rows but
-    no results stay 'No Data'.
+    Each batch is summed per observed cell; the sums of batches add up, so late
+    rows and amendments for finished years simply count in.  The years that a
+    batch touches are recomputed in full from the roster and all batches.  A
+    start, the first or after a stop, computes every year, so a mart that a stop
+    left half-written is whole again.  Years with roster rows but no results
+    stay 'No Data'.
     """
     expected = expected_cells(enrollment_long(stage_enrollment(enrollment)))
-    if not store.exists(MART_TABLE):
-        no_rows = spark.createDataFrame([], ", ".join(
-            ["school_year string", "school_code string", "subject string", "grade string",
-             "_m long", "_u long", "_r double", "_sn string", "_dn string"]))
-        initial = coverage_mart(expected, no_rows, MART_KEYS, observed_are_stats=True).select(*MART_COLUMNS)
-        store.replace_table(initial, MART_TABLE, partition_by=["school_year"])
-
-    stream = read_release_stream(spark, release_dir, max_files_per_trigger)
-    cell_state = observed_cell_stats(relevant_assessments(stage_assessments(stream)))
-
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = stage(changed.select(*_STATS_COLUMNS), "changed-cells")
-        if changed.isEmpty():
-            return
-        years = changed.select("school_year").distinct()
-        touched = changed.select("school_year", "school_code").distinct()
-        if store.exists(CELL_STATS_TABLE):
-            stored = with_column_order(store.read(CELL_STATS_TABLE), _STATS_COLUMNS)
-            kept = (stored.join(years, on="school_year", how="left_semi")
-                    .join(changed.select(*CELL_KEYS), on=list(CELL_KEYS), how="left_anti"))
-            cells = kept.unionByName(changed)
-        else:
-            cells = changed
-        cells = stage(cells, "cell-stats")
-        store.replace_partitions(cells, CELL_STATS_TABLE, ["school_year"])
-        fresh = _mart_for_schools(expected, cells, touched)
-        kept_rows = (stored_mart(store).join(years, on="school_year", how="left_semi")
-                     .join(touched, on=["school_year", "school_code"], how="left_anti"))
-        mart = stage(kept_rows.unionByName(fresh), "mart-rows")
-        store.replace_partitions(mart, MART_TABLE, ["school_year"])
-
-    writer = (cell_state.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(apply_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not store.exists(CELL_STATS_TABLE):
+        store.replace_partition(spark.createDataFrame([], _CELL_STATS).drop("batch_id"), CELL_STATS_TABLE, "batch_id", "-1")
+    store.replace_table(_mart_of(store, expected), MART_TABLE, partition_by=["school_year"])
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        stats = observed_cell_stats(relevant_assessments(stage_assessments(rows)))
+        store.replace_partition(stats, CELL_STATS_TABLE, "batch_id", str(batch_id))
+        stored = store.read(CELL_STATS_TABLE, _CELL_STATS).where(F.col("batch_id") == batch_id)
+        years = [r[0] for r in stored.select("school_year").distinct().collect()]  # a few labels
+        if years:
+            mart = _mart_of(store, expected.where(F.col("school_year").isin(years)))
+            store.replace_partitions(mart, MART_TABLE, ["school_year"])
+
+    return _start(read_release_stream(spark, release_dir, max_files_per_trigger), apply_batch, checkpoint_dir, available_now)
 
 
 def release_arrival_counts_stream(spark: SparkSession, release_dir: str, store: TableStore,
                                   checkpoint_dir: str, max_files_per_trigger: int = 1,
                                   available_now: bool = True) -> StreamingQuery:
-    """Count rows per release file and year as files arrive.
+    """Count rows per release file and year as files arrive."""
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        store.replace_partition(arrival_counts(rows), ARRIVALS_TABLE, "batch_id", str(batch_id))
 
-    A streaming aggregate (count, in-scope count, earliest time) in update
-    mode; each batch's changed groups replace their stored rows.
-    """
-    stream = read_release_stream(spark, release_dir, max_files_per_trigger)
-    counts = arrival_counts(stream)
-    keys = ["source_file", "school_year"]
-    columns = ["source_file", "school_year", "n_rows", "n_in_scope", "first_published"]
-
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = stage(changed.select(*columns), "changed-arrivals")
-        if store.exists(ARRIVALS_TABLE):
-            stored = with_column_order(store.read(ARRIVALS_TABLE), columns)
-            merged = stored.join(changed.select(*keys), on=keys, how="left_anti").unionByName(changed)
-        else:
-            merged = changed
-        store.replace_table(stage(merged, "arrivals"), ARRIVALS_TABLE)
-
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(apply_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(read_release_stream(spark, release_dir, max_files_per_trigger), apply_batch, checkpoint_dir, available_now)
 
 
 def stored_mart(store: TableStore) -> DataFrame:
@@ -141,5 +104,7 @@ def stored_mart(store: TableStore) -> DataFrame:
 
 
 def stored_arrivals(store: TableStore) -> DataFrame:
-    return with_column_order(store.read(ARRIVALS_TABLE),
-                             ["source_file", "school_year", "n_rows", "n_in_scope", "first_published"])
+    """One row per release file and school year over all batches."""
+    return store.read(ARRIVALS_TABLE, _ARRIVALS).groupBy("source_file", "school_year").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_in_scope").alias("n_in_scope"),
+        F.min("first_published").alias("first_published"))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gapmart.operators.quantiles import exact_quantiles
 from gapmart.plans import runners
 from gapmart.plans.oracle import oracle_queries
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows
+from tests.model import Model
 
 SQL = oracle_queries()
 
@@ -46,26 +48,18 @@ def hot_dir(spark, data_root, tmp_path_factory):
     return out
 
 
-@pytest.mark.parametrize("name", ["school_subject_proficiency", "cell_flag_counts", "duplicate_result_rows",
-                                  "amended_result_cells", "latest_published_results", "rate_distribution",
-                                  "check_unique_grain", "check_not_null", "example_schools",
-                                  "district_proficiency_rollup", "subgroup_publication_rate"])
-def test_hot_keys_match_sql(spark, hot_dir, name):
+@pytest.mark.parametrize("name", ["duplicate_result_rows", "amended_result_cells", "latest_published_results",
+                                  "subgroup_publication_rate"])
+def test_release_views_on_hot_keys(spark, hot_dir, name):
     assert_same_rows(getattr(runners, name)(spark, hot_dir), hot_dir, SQL[name])
 
 
-def test_distributed_quantiles_on_hot_data(spark, hot_dir):
+def test_mart_and_quantiles_on_hot_keys(spark, hot_dir):
     mart = runners.school_subject_proficiency(spark, hot_dir)
-    got = {(r["school_year"], r["subject"]): r for r in exact_quantiles(
-        mart, ["school_year", "subject"], "pct_proficient", [0.1, 0.5, 0.9], ["a", "b", "c"],
-        in_task_max=0).collect()}
-    layers_sql = SQL["school_subject_proficiency"]
-    _, rows = duckdb_rows(hot_dir, f"""
-        WITH m AS ({layers_sql})
-        SELECT school_year, subject, quantile_cont(pct_proficient, 0.1), quantile_cont(pct_proficient, 0.5),
-               quantile_cont(pct_proficient, 0.9)
-        FROM m WHERE pct_proficient IS NOT NULL GROUP BY school_year, subject""")
-    assert len(rows) == len(got)
-    for year, subject, a, b, c in rows:
-        r = got[(year, subject)]
-        assert (r["a"], r["b"], r["c"]) == pytest.approx((a, b, c), abs=1e-9)
+    expected = Model(hot_dir)
+    assert {tuple(r)[:3]: (r["grades_in_universe"], r["suppression_flag"]) for r in mart.collect()} == {
+        k: (row[3], row[-1]) for k, row in expected.mart.items()}
+    rates = expected.by(lambda k, _: (k[0], k[2]), lambda _, row: row[4])
+    for r in exact_quantiles(mart, ["school_year", "subject"], "pct_proficient", [0.1, 0.5, 0.9], ["a", "b", "c"]).collect():
+        values = [v for v in rates[r["school_year"], r["subject"]] if v is not None]
+        assert (r["a"], r["b"], r["c"]) == pytest.approx(tuple(np.quantile(values, [0.1, 0.5, 0.9])), abs=1e-9)

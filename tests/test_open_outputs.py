@@ -87,8 +87,7 @@ def test_report_bundles_on_the_example(layers):
     assert len(smoke) == 20
     failed = {r["label"] for r in smoke if not r["passed"]}
     # The example is built to fail the tier-order checks and the match rate (4 of 5 schools).
-    assert failed == {"Complete is the largest tier", "Severely Suppressed < Partial < Complete",
-                      ">= 95% of roster schools match results"}
+    assert failed == {"check_tier_shape: complete_largest", "check_tier_shape: ordered", "join_match_rate: minimum 95"}
     blocks = {r["block"] for r in jobs.suppression_analysis_report(layers["school_subject_proficiency"]).collect()}
     assert len(blocks) == 7  # the example-schools block is empty at the default size limit
     audit_blocks = {r["block"] for r in jobs.layer_audit_report(layers).collect()}

@@ -74,8 +74,7 @@ def _continuous(values, p):
     return v[k] + (h - k) * (v[k1] - v[k])
 
 
-@pytest.mark.parametrize("in_task_max", [0, 1_000_000])
-def test_exact_quantiles_both_paths(spark, in_task_max):
+def test_exact_quantiles(spark):
     rng = random.Random(7)
     rows = []
     # One hot group with many ties, a few small groups, one single value.
@@ -85,7 +84,7 @@ def test_exact_quantiles_both_paths(spark, in_task_max):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names, in_task_max=in_task_max).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
     for g in ("hot", "small", "one", "nulls"):
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g]["n"] == len(vals)

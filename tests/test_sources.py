@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import zipfile
 
 import pytest
@@ -152,6 +153,9 @@ def test_merging_releases_one_at_a_time_equals_one_pass(spark, data_root, scratc
     for f in files:
         current = jobs.merge_release(store, a.where(F.col("source_file") == f))
     assert current.exceptAll(once).count() == 0 and once.exceptAll(current).count() == 0
+    # A stop in mid-overwrite leaves a year's folder missing; merging the release again restores it.
+    year = a.where(F.col("source_file") == files[-1]).select("school_year").first()[0]
+    shutil.rmtree(store.path(f"{jobs.CURRENT_RESULTS_TABLE}/school_year={year}"))
     again = jobs.merge_release(store, a.where(F.col("source_file") == files[-1]))
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,25 @@ def test_arrival_counts_stream_equals_batch(spark, odd, scratch):
     got = refresh.stored_arrivals(store)
     want = release_arrival_counts(a)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stop_in_mid_overwrite_loses_nothing(spark, odd, scratch):
+    """A stop leaves the folder that was being replaced missing, and its batch uncommitted."""
+    a, e = odd
+    releases = _release_files(a, os.path.join(scratch, "releases"), 4)
+    jobs = {refresh.ARRIVALS_TABLE: (lambda s, c: refresh.release_arrival_counts_stream(spark, releases, s, c, 1),
+                                     refresh.stored_arrivals, release_arrival_counts(a)),
+            refresh.CELL_STATS_TABLE: (lambda s, c: refresh.incremental_mart_refresh(spark, releases, e, s, c, 1),
+                                       refresh.stored_mart, build_layers(a, e)["school_subject_proficiency"])}
+    for table, (start, stored, want) in jobs.items():
+        store, ckpt = TableStore(spark, os.path.join(scratch, table)), os.path.join(scratch, f"{table}-ckpt")
+        start(store, ckpt).awaitTermination()
+        last = max(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            os.remove(os.path.join(ckpt, "commits", name))
+        shutil.rmtree(store.path(f"{table}/batch_id={last}"))
+        if table == refresh.CELL_STATS_TABLE:
+            shutil.rmtree(store.path(f"{refresh.MART_TABLE}/school_year=2018-19"))
+        start(store, ckpt).awaitTermination()
+        got = stored(store)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
