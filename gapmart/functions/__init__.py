@@ -1,39 +1 @@
 """Column expressions used across the pipeline; all stay JVM-side."""
-
-from gapmart.functions.columns import (
-    abs_diff,
-    any_null,
-    bucketize,
-    carry_attribute,
-    cast_code,
-    compound_key,
-    count_if,
-    coverage_tier,
-    default_if_null,
-    key_length,
-    map_values,
-    next_school_year,
-    round_half_away,
-    safe_ratio,
-    sum_components,
-    weighted_mean,
-)
-
-__all__ = [
-    "abs_diff",
-    "any_null",
-    "bucketize",
-    "carry_attribute",
-    "cast_code",
-    "compound_key",
-    "count_if",
-    "coverage_tier",
-    "default_if_null",
-    "key_length",
-    "map_values",
-    "next_school_year",
-    "round_half_away",
-    "safe_ratio",
-    "sum_components",
-    "weighted_mean",
-]

@@ -46,10 +46,6 @@ def key_length(c: str | Column) -> Column:
     return F.length(_col(c))
 
 
-def default_if_null(c: str | Column, value) -> Column:
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def safe_ratio(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:
     """``scale * num / den`` as a double, NULL when ``den`` is 0 or NULL."""
     return F.try_divide(_col(num).cast("double") * F.lit(float(scale)),
@@ -66,10 +62,6 @@ def round_half_away(c: str | Column, digits: int) -> Column:
     return F.round(_col(c) * F.lit(factor), 0) / F.lit(factor)
 
 
-def abs_diff(a: str | Column, b: str | Column) -> Column:
-    return F.abs(_col(a) - _col(b))
-
-
 def map_values(c: str | Column, mapping: Mapping[str, str]) -> Column:
     """Recode labels; a value outside the mapping gives NULL."""
     out = None
@@ -143,14 +135,6 @@ def weighted_mean(value: str | Column, weight: str | Column,
     return F.try_divide(num, den)
 
 
-def carry_attribute(c: str | Column) -> Column:
-    """Aggregate: one non-NULL value of a descriptive column in the group.
-
-    ``max`` is a deterministic choice that skips NULL.
-    """
-    return F.max(_col(c))
-
-
 def next_school_year(c: str | Column) -> Column:
     """The school year after a 'YYYY-YY' label: '2018-19' gives '2019-20'."""
     start = F.substring(_col(c), 1, 4).try_cast("int")

@@ -1,51 +1 @@
 """Generic DataFrame operators, parameterised by column names."""
-
-from gapmart.operators.aggregates import (
-    crosstab,
-    distinct_counts,
-    distinct_values,
-    filtered_totals,
-    group_totals,
-    share_of_group,
-    share_of_total,
-    summary_stats,
-)
-from gapmart.operators.joins import (
-    align_observed,
-    anti_join,
-    child_count,
-    flag_suppression,
-    join_using,
-    left_join_where,
-    row_counts_wide,
-    semi_join,
-)
-from gapmart.operators.ordering import (
-    first_n,
-    nearest_k_per_group,
-    ordinal,
-    sort_by,
-    sort_by_ordinal,
-    sorted_small,
-    top_k_per_group,
-)
-from gapmart.operators.quantiles import approx_quantiles, exact_quantiles
-from gapmart.operators.reshape import (
-    drop_null_keys,
-    explode_constants,
-    filter_scope,
-    inline_values,
-    project_rename,
-    union_labelled,
-    unpivot_positive,
-)
-
-__all__ = [
-    "align_observed", "anti_join", "approx_quantiles", "child_count", "crosstab",
-    "distinct_counts", "distinct_values", "drop_null_keys", "exact_quantiles",
-    "explode_constants", "filter_scope", "filtered_totals", "first_n", "flag_suppression",
-    "group_totals", "inline_values", "join_using", "left_join_where",
-    "nearest_k_per_group", "ordinal", "project_rename", "row_counts_wide", "semi_join",
-    "share_of_group", "share_of_total", "sort_by", "sort_by_ordinal", "sorted_small",
-    "summary_stats", "top_k_per_group", "union_labelled", "unpivot_positive",
-]

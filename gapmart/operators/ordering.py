@@ -25,11 +25,6 @@ def sorted_small(df: DataFrame, *keys: str | Column) -> DataFrame:
         *[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])
 
 
-def sort_by(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Ascending sort with NULLs last on every key."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])
-
-
 def ordinal(c: str | Column, order: Sequence[str]) -> Column:
     """Position of a label in ``order`` (1-based); unknown labels sort last."""
     col = F.col(c) if isinstance(c, str) else c
@@ -39,12 +34,6 @@ def ordinal(c: str | Column, order: Sequence[str]) -> Column:
     return out.otherwise(F.lit(len(order) + 1))
 
 
-def sort_by_ordinal(df: DataFrame, col: str, order: Sequence[str],
-                    leading: Sequence[str] = ()) -> DataFrame:
-    """Sort by ``leading`` keys, then by the position of ``col`` in ``order``."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in leading], ordinal(col, order))
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                     k: int, rank_col: str = "_rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order`` (ties broken by the
@@ -59,8 +48,3 @@ def nearest_k_per_group(df: DataFrame, group: Sequence[str], value: str, target:
     (a column, e.g. a joined median), ties to the smaller ``tie_breaker``."""
     order = [F.abs(F.col(value) - F.col(target)).asc(), F.col(tie_breaker).asc_nulls_last()]
     return top_k_per_group(df, group, order, k, rank_col)
-
-
-def first_n(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
-    """A deterministic sample: the first ``n`` rows by ``keys``."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)

@@ -368,5 +368,5 @@ def rebuild_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the releases of the results table, in order, into the store of current results."""
-    return jobs.merge_releases(_store(spark, "current-results", data_dir), load_tables(spark, data_dir)["assessments"])
+    """Merges the release files of the results table into the store of current results."""
+    return jobs.merge_release(_store(spark, "current-results", data_dir), load_tables(spark, data_dir)["assessments"])

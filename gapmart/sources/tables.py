@@ -77,7 +77,7 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     drop_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_views(layers: dict[str, DataFrame]) -> list[str]:
@@ -87,13 +87,6 @@ def publish_views(layers: dict[str, DataFrame]) -> list[str]:
     return list(layers)
 
 
-def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A stored table by catalog name, or a Parquet folder by path."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
 def with_column_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` in order (partition columns come back last on read)."""
     return df.select(*[F.col(c) for c in columns])
