@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import any_null, map_values, sum_components, weighted_mean
-from gapmart.sources.tables import stage
-from gapmart.plans.models import coverage_mart, expected_cells
+from gapmart.operators.reshape import drop_null_keys, explode_constants, unpivot_positive
+from gapmart.plans.models import coverage_mart, school_key
 from gapmart.plans.schema import GRADES, MART_SUBJECTS, SCHOOL, SUBJECT_MAP
+from gapmart.sources.tables import stage
 
 SUBGROUP_MART_COLUMNS = ("school_year", "school_code", "subject", "subgroup", "school_name",
                          "district_name", "grades_with_data", "grades_in_universe", "pct_proficient",
@@ -28,25 +29,27 @@ def subgroup_results(stg_assessments: DataFrame) -> DataFrame:
         sum_components(parts).alias("pct_proficient"), any_null(parts).alias("is_explicitly_suppressed"))
 
 
-def subgroup_proficiency_mart(long: DataFrame, stg_assessments: DataFrame) -> DataFrame:
+def subgroup_enrollment_long(roster: DataFrame) -> DataFrame:
+    """Students per school, subgroup and tested grade, from the subgroup roster."""
+    keyed = drop_null_keys(roster, ["school_code"]).select(
+        "school_year", school_key().alias("school_code"), F.col("report_subgroup").alias("subgroup"),
+        *[f"gr_{g}" for g in GRADES])
+    return unpivot_positive(keyed, ["school_year", "school_code", "subgroup"], {f"gr_{g}": g for g in GRADES},
+                            "grade", "enrollment")
+
+
+def subgroup_proficiency_mart(roster: DataFrame, stg_assessments: DataFrame) -> DataFrame:
     """Weighted rate and coverage per school, subject and student subgroup.
 
-    A subgroup is expected at a school-subject-year when at least one of its
-    in-scope results is published there; its universe is then the school's
-    served grades.  The roster has no subgroup head counts, so grades are
-    weighted by all-students enrollment.  Published subgroup cells are much
-    sparser than all-students cells, so the tiers show how far subgroup
-    results can be trusted.  Built by the same one-shuffle coverage
-    aggregate as the school mart.
+    The subgroup roster says which results should exist: one per subject and
+    tested grade in which the subgroup has students.  Their head counts weight
+    the grades.  A subgroup whose results are all withheld keeps its row, with
+    the tier 'No Data'.  Labels are compared exactly.  Built by the same
+    one-shuffle coverage aggregate as the school mart.
     """
-    observed = subgroup_results(stg_assessments)
-    present = observed.where(F.col("school_code").isNotNull()).select(
-        "school_year", "school_code", "subject", "subgroup").distinct()
-    # Bounded fan-out: one copy of each served grade per published subgroup.
-    expected = expected_cells(long, MART_SUBJECTS).join(
-        present, on=["school_year", "school_code", "subject"], how="inner")
     keys = ["school_year", "school_code", "subject", "subgroup"]
-    return coverage_mart(expected, observed, keys).select(*SUBGROUP_MART_COLUMNS)
+    expected = subgroup_enrollment_long(roster).select("*", explode_constants("subject", MART_SUBJECTS))
+    return coverage_mart(expected, subgroup_results(stg_assessments), keys).select(*SUBGROUP_MART_COLUMNS)
 
 
 def impute_suppressed_rates(cells: DataFrame, district_width: int = 6) -> DataFrame:

@@ -63,7 +63,8 @@ def enrollment_coverage(mart: DataFrame) -> DataFrame:
     return out
 
 
-def _state_rate_unrounded(mart: DataFrame) -> DataFrame:
+def state_rate_unrounded(mart: DataFrame) -> DataFrame:
+    """The statewide rate per year and subject as ``_rate``, over schools with a rate."""
     rated = mart.where(F.col("pct_proficient").isNotNull())
     return rated.groupBy("school_year", "subject").agg(
         weighted_mean("pct_proficient", "enrollment_with_data",
@@ -72,7 +73,7 @@ def _state_rate_unrounded(mart: DataFrame) -> DataFrame:
 
 def state_rate(mart: DataFrame) -> DataFrame:
     """Statewide rate per subject, weighting schools by observed enrollment."""
-    return _state_rate_unrounded(mart).select(
+    return state_rate_unrounded(mart).select(
         "school_year", "subject", round_half_away("_rate", 2).alias("state_pct_prof"))
 
 
@@ -183,7 +184,7 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
 
 def state_rate_trend(mart: DataFrame) -> DataFrame:
     """Year-over-year change of the statewide rate, skipping untested years."""
-    rates = _state_rate_unrounded(mart)
+    rates = state_rate_unrounded(mart)
     w = Window.partitionBy("subject").orderBy("school_year")
     with_prev = rates.select(
         "school_year", "subject", "_rate",

@@ -1,7 +1,8 @@
 """Every query of the package as a function of (spark, data_dir).
 
 ``data_dir`` is a folder holding ``assessments.parquet``,
-``enrollment.parquet`` and ``district_enrollment.parquet``.  Each function
+``enrollment.parquet``, ``district_enrollment.parquet`` and
+``subgroup_enrollment.parquet``.  Each function
 reads those tables, builds the layers it needs and returns the result
 DataFrame (lazy, except for jobs that store tables).  Jobs that store tables
 write below the session's shared work folder, in a folder of their own.
@@ -14,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.plans import audit, extensions, jobs, quality, releases, reports
+from gapmart.plans import audit, comparisons, curation, extensions, jobs, quality, releases, reports
 from gapmart.plans.models import build_layers
 from gapmart.plans.models import enrollment_long as _enrollment_long
 from gapmart.plans.models import relevant_assessments as _relevant
@@ -23,7 +24,7 @@ from gapmart.plans.models import stage_enrollment as _stage_e
 from gapmart.session import work_dir
 from gapmart.sources.tables import TableStore, stage
 
-TABLES = ("assessments", "enrollment", "district_enrollment")
+TABLES = ("assessments", "enrollment", "district_enrollment", "subgroup_enrollment")
 
 
 class _Tables(dict):
@@ -331,8 +332,8 @@ def subgroup_publication_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subgroup_proficiency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layers(spark, data_dir)
-    return extensions.subgroup_proficiency_mart(lay["int_enrollment_long"], lay["stg_assessments"])
+    t = load_tables(spark, data_dir)
+    return extensions.subgroup_proficiency_mart(t["subgroup_enrollment"], _stage_a(t["assessments"]))
 
 
 def impute_suppressed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +345,26 @@ def imputed_state_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return extensions.imputed_state_rate(imputed)
 
 
+# Comparisons and repairs ------------------------------------------------------
+
+def subgroup_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.subgroup_gap_report(subgroup_proficiency_mart(spark, data_dir), _mart(spark, data_dir))
+
+
+def reconcile_published_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layers(spark, data_dir)
+    return comparisons.reconcile_published_rates(lay["raw_assessments"], lay["int_school_subject_grade"])
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.peer_comparison(_mart(spark, data_dir))
+
+
+def repair_roster_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return curation.repair_roster_keys(t["enrollment"], t["assessments"])
+
+
 # Jobs that store tables ------------------------------------------------------
 
 def _store(spark: SparkSession, label: str, data_dir: str) -> TableStore:
@@ -370,3 +391,8 @@ def rebuild_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the release files of the results table into the store of current results."""
     return jobs.merge_release(_store(spark, "current-results", data_dir), load_tables(spark, data_dir)["assessments"])
+
+
+def curate_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the clean results and the quarantined rows of the results table."""
+    return curation.curate_result_feed(_store(spark, "curated", data_dir), load_tables(spark, data_dir)["assessments"])

@@ -18,17 +18,6 @@ def layers(spark):
     return build_layers(a, e)
 
 
-def test_subgroup_mart_all_rows_equal_the_school_mart(spark, data_root):
-    d = f"{data_root}/sf0.01"
-    lay = runners.layers(spark, d)
-    sub = extensions.subgroup_proficiency_mart(lay["int_enrollment_long"], lay["stg_assessments"])
-    all_rows = sub.where(F.col("subgroup") == "All").drop("subgroup")
-    published = lay["int_relevant_assessments"].select("school_year", "school_code", "subject").distinct()
-    mart = lay["school_subject_proficiency"].join(published, ["school_year", "school_code", "subject"], "left_semi")
-    assert all_rows.exceptAll(mart).count() == 0 and mart.exceptAll(all_rows).count() == 0
-    assert sub.where(F.col("subgroup") != "All").count() > 0
-
-
 def test_imputation_levels_on_the_example(layers):
     got = {(r["school_code"], r["subject"], r["grade"]): (r["imputed_pct"], r["imputation_source"])
            for r in extensions.impute_suppressed_rates(layers["int_school_subject_grade"]).collect()}
