@@ -26,8 +26,11 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mar
 _NEVER = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas "
                    "object menu dialog".split())
 _REGIONS = frozenset(("article", "main"))
-#: Words in a class, id or role that name something other than the article.
-_OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsored|promo|banner|cookies?|consent|gdpr|notice|"
+#: Elements that end an open paragraph, whether or not it has an end tag.
+_END_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
+                   "menu nav ol p pre section table ul".split())
+#: Words in a class, id or role that name something other than the article; "has-sidebar" names its surroundings.
+_OTHER = re.compile(r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|adverts?|advertisement|advertising|sponsored|promo|banner|cookies?|consent|gdpr|notice|"
                     r"popup|modal|overlay|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|"
                     r"replies|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|"
                     r"contentinfo|complementary|alert)(?:$|[\s_-])", re.IGNORECASE)
@@ -66,6 +69,8 @@ class _Lines(HTMLParser):
             self._end_line()
         elif not other:
             return
+        if self.open and (self.open[-1][0] == "p" and tag in _END_P or self.open[-1][0] == tag == "li"):
+            self.open.pop()
         if tag in _VOID:
             return
         _, left_out, region = self.open[-1] if self.open else ("", False, -1)

@@ -9,7 +9,6 @@ two matrix products per batch of documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,7 +25,6 @@ LONGEST = 4
 HASH_BITS = 13
 RIDGE = 1e-2
 _BATCH = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
@@ -68,7 +66,7 @@ def predict(model: Model | None, texts: list[str | None]) -> tuple[list[str], np
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     values = gram_presence([t or "" for t in texts]) @ model.landmarks.T @ model.weights
     best, score = values.argmax(axis=1), np.clip((values.max(axis=1) + 1) / 2, 0, 1).astype(float)
-    letters = np.array([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+    letters = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
     return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, letters, strict=True)], np.where(letters, score, 0.0)
 
 

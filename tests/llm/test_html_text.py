@@ -19,6 +19,11 @@ def test_page_without_an_article_element():
     assert main_text(PAGE % body) == f"Heading of it {PROSE} Short. {PROSE}"
 
 
+def test_unclosed_notice_ends_with_the_next_block():
+    body = f"<div class='page has-sidebar'><p class='notice'>Notice<br>of a kind<p>{PROSE}<ul><li class='ad'>Buy<li>Point</ul></div>"
+    assert main_text(f"<body>{body}</body>") == f"{PROSE} Point"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "no markup at all"), (4, "u", "<p>unclosed <b>text"), (4, "u", "<p>unclosed <b>text"),
             (5, "u", "<article>" + "<p>word</p>" * 30_000), (6, "u", "<<>&#xD800;</div></p>"), (None, "u", "<nav>x</nav>")]

@@ -20,7 +20,7 @@ def test_held_out_texts_get_their_language(spark):
     rnd = random.Random(6)
     rows = [(i, " ".join(rnd.choice(WORDS[lang]) for _ in range(rnd.randint(5, 80))), lang)
             for i, lang in enumerate(rnd.choices(list(WORDS), k=400))]
-    odd = [(900, None, "en"), (901, "", None), (902, "12 34 !", "en"), (903, "the thing with", None), (None, "nicht und zeit", "de")]
+    odd = [(900, None, "en"), (901, "", None), (902, "12 ½² !", "en"), (903, "the thing with", None), (None, "nicht und zeit", "de")]
     docs = spark.createDataFrame(rows + odd + rows[:1], "doc_id long, text string, lang string")
     found = identify_languages(docs).collect()
     truth = {i: lang for i, _, lang in rows}
