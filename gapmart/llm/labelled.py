@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapmart.sources.tables import stage
+
 #: A fifth of all documents is held out from every model.
 FOLDS = 5
 #: Characters that one document gives to a training sample.
@@ -23,7 +25,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     """
     known = labels.where(F.col("label").isNotNull() & ~held_out()).select("doc_id", "label")
     # A share that leaves about twice as many as needed keeps the ranking small at any size.
-    share = known.groupBy("label").agg((F.lit(2.0 * per_label) / F.count(F.lit(1))).alias("share"))
+    # Stored, so that Spark knows its size and need not deal all labels out to join it.
+    share = stage(known.groupBy("label").agg((F.lit(2.0 * per_label) / F.count(F.lit(1))).alias("share")), "label-shares")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     drawn = known.join(share, "label").where(draw < F.col("share"))
     order = Window.partitionBy("label").orderBy(draw, "doc_id")
