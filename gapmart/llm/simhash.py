@@ -183,11 +183,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest ``doc_id``,
     with all columns of ``docs`` unchanged.  Rows that are equal throughout count once."""
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    prints = stage(with_fingerprints(docs.select(
-        F.struct(F.col("doc_id").isNull(), F.col("doc_id"), row_hash.alias("row_hash")).alias("row"),
-        F.col("text").cast("string")), shingle_words), "prints")
-    best = prints.groupBy("fp").agg(F.min("row").alias("row")).join(fingerprint_roots(prints), "fp")
-    kept = best.groupBy("root").agg(F.min("row").alias("row")).select(F.col("row.row_hash").alias("_kept"))
-    return (docs.withColumn("_kept", row_hash).join(kept, "_kept", "left_semi")
-            .dropDuplicates(["_kept"]).drop("_kept"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("row_hash"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "row_hash")
+    texts = rows.select(order.alias("order"), F.col("row.text").cast("string").alias("text"))
+    prints = stage(with_fingerprints(texts, shingle_words), "prints")
+    best = prints.groupBy("fp").agg(F.min("order").alias("order")).join(fingerprint_roots(prints), "fp")
+    kept = best.groupBy("root").agg(F.min("order").alias("order")).select("order.row_hash")
+    return rows.join(kept, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("row.*")

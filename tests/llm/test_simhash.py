@@ -65,6 +65,12 @@ def test_component_roots_of_chains_and_hubs(spark):
     assert component_roots(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_other_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "One text.", 5, "a"), (2, "One text.", 6, "b")],
+                                 "doc_id long, text string, row_hash int, `row` string")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "One text.", 5, "a")]
+
+
 def test_documents(spark):
     long_text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, long_text, 1), (3, long_text + " end", 1), (3, long_text + " end", 1), (9, "Another text altogether.", 2),
