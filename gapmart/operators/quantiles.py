@@ -12,9 +12,8 @@ selects the exact order statistics in three distributed passes:
    gives the exact values at ranks floor(h) and floor(h) + 1, h = (n - 1) p.
 
 The result is the continuous quantile ``v[floor(h)] + (h - floor(h)) *
-(v[floor(h) + 1] - v[floor(h)])``.  If a bracket ever misses its ranks, that
-group and quantile are recomputed with the bracket widened to the whole
-group, so the answer is exact in every case.
+(v[floor(h) + 1] - v[floor(h)])``.  If a bracket ever misses its ranks, all brackets
+are drawn again four times as wide, so the answer is exact in every case.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gapmart.sources.tables import stage
 
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str], accuracy: int = 10_000,
                     with_stats: bool = True) -> DataFrame:
@@ -37,20 +37,17 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
-    margin = 4.0 / accuracy
-    lo_probs = [max(0.0, p - margin) for p in probs]
-    hi_probs = [min(1.0, p + margin) for p in probs]
     # Every pass reads the same narrow projection, so it is computed once and
     # staged as Parquet instead of re-running the input plan per pass.
     vals = stage(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")),
                  "quantile-values")
 
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.avg("_v").alias("_mean"),
-        F.percentile_approx("_v", lo_probs + hi_probs, accuracy).alias("_b"))
-    stats = stage(stats, "group-stats")
-    wide = _distributed(vals, stats, keys, probs, names)
+    margin, missed = 4.0 / accuracy, True
+    while missed:
+        stats, brackets = _brackets(vals, keys, probs, accuracy, margin)
+        missed = not brackets.where(_MISSED).isEmpty()
+        margin *= 4
+    wide = _select_ranks(vals, brackets, keys, names)
     if not with_stats:
         return wide
     head = stats.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"),
@@ -62,26 +59,31 @@ def _interpolate(v0, v1, h, k0):
     return v0 + (h - k0.cast("double")) * (v1 - v0)
 
 
-def _distributed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: list[float], names) -> DataFrame:
-    """Order statistics by bracketed selection; no group is gathered."""
+#: A bracket whose values leave out a rank that the quantile needs.  A group with a
+#: null key joins no values, so nothing is inside its bracket.
+_MISSED = "_inside > 0 and (_below > _k0 or _below + _inside <= _k1)"
+
+
+def _brackets(vals: DataFrame, keys: list[str], probs: list[float], accuracy: int,
+              margin: float) -> tuple[DataFrame, DataFrame]:
+    """Statistics per group, and per group and quantile two values around its ranks
+    with the number of values below and between them."""
     m = len(probs)
-    per_q = stats.select(
-        *keys, "_n", "_min", "_max",
-        F.explode(F.arrays_zip(
-            F.array(*[F.lit(i) for i in range(m)]).alias("i"),
-            F.array(*[F.lit(p) for p in probs]).alias("p"),
-            F.slice("_b", 1, m).alias("lo"),
-            F.slice("_b", m + 1, m).alias("hi"))).alias("_q"))
-    per_q = per_q.select(
-        *keys, "_n", "_min", "_max",
-        F.col("_q.i").alias("_i"), F.col("_q.p").alias("_p"),
-        F.col("_q.lo").alias("_lo"), F.col("_q.hi").alias("_hi"))
-    h = (F.col("_n") - 1).cast("double") * F.col("_p")
-    per_q = (per_q.withColumn("_h", h)
-             .withColumn("_k0", F.floor(F.col("_h")).cast("long"))
+    around = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    stats = stage(vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.avg("_v").alias("_mean"), F.percentile_approx("_v", around, accuracy).alias("_b")), "group-stats")
+    per_q = stats.select(*keys, "_n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_p"), F.col("_b")[i].alias("_lo"), F.col("_b")[m + i].alias("_hi"))
+        for i, p in enumerate(probs)])).alias("_q")).select(*keys, "_n", "_q.*")
+    per_q = (per_q.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p"))
+             .withColumn("_k0", F.floor("_h").cast("long"))
              .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1)))
+    return stats, stage(_count_bracket(vals, per_q, keys), "brackets")
+
 
-    brackets = _verified_brackets(vals, per_q, keys)
+def _select_ranks(vals: DataFrame, brackets: DataFrame, keys: list[str], names: Sequence[str]) -> DataFrame:
+    """The quantiles from the values inside the brackets; no group is gathered."""
     inside = vals.join(brackets.select(*keys, "_i", "_lo", "_hi"), on=keys, how="inner").where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     # Equal values collapse into one row with a count, so ties never make a
@@ -104,23 +106,6 @@ def _distributed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: list
         F.max(F.when(F.col("_i") == i, F.col("_qv"))).alias(name) for i, name in enumerate(names)])
 
 
-def _verified_brackets(vals: DataFrame, per_q: DataFrame, keys: list[str]) -> DataFrame:
-    """Count values below and inside each bracket; widen any that miss."""
-    per_q = stage(per_q, "brackets")
-    counted = _count_bracket(vals, per_q, keys)
-    counted = stage(counted, "brackets")
-    ok = (F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inside") >= F.col("_k1") + 1)
-    if counted.where(~ok).limit(1).count() == 0:
-        return counted
-    widened = counted.select(
-        *keys, "_n", "_min", "_max", "_i", "_p", "_h", "_k0", "_k1",
-        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"))
-    widened = stage(widened, "brackets")
-    recounted = stage(_count_bracket(vals, widened, keys), "brackets")
-    return recounted
-
-
 def _count_bracket(vals: DataFrame, per_q: DataFrame, keys: list[str]) -> DataFrame:
     joined = vals.join(per_q.select(*keys, "_i", "_lo", "_hi"), on=keys, how="inner")
     counts = joined.groupBy(*keys, "_i").agg(

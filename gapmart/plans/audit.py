@@ -177,17 +177,12 @@ def tier_profile(mart: DataFrame) -> DataFrame:
         F.min(ratio).alias("min_ratio"), F.max(ratio).alias("max_ratio"))
 
 
-def school_drilldown(cells: DataFrame, school_year: str, school_code: str,
+def school_drilldown(cells: DataFrame, school_year: str | None, school_code: str | None,
                      subject: str = "ELA") -> DataFrame:
-    """One school's cells for a subject and year, ordered by grade."""
+    """One school's cells for a subject and year, by grade: weight, rate and their product."""
     rows = cells.where((F.col("school_year") == F.lit(school_year))
                        & (F.col("school_code") == F.lit(school_code))
                        & (F.col("subject") == F.lit(subject)))
-    return drilldown_rows(rows)
-
-
-def drilldown_rows(rows: DataFrame) -> DataFrame:
-    """Per-grade weight, rate and their product for chosen cells, by grade."""
     return sorted_small(rows.select("grade", "enrollment", "pct_proficient",
                                     (F.col("pct_proficient") * F.col("enrollment")).alias("pct_x_enroll"),
                                     "is_suppressed"), "grade")

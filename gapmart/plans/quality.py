@@ -197,20 +197,14 @@ def check_tier_shape(mart: DataFrame) -> DataFrame:
         ((s < p) & (p < c)).alias("ordered"))
 
 
-def spot_check_rows(rows: DataFrame, expected_rows: int = 2, tier: str = COMPLETE) -> DataFrame:
-    """Verdict on the mart rows of one chosen school: the expected number of
-    rows, all in ``tier``.  No rows gives 0 and fails."""
+def spot_check_school(mart: DataFrame, school_year: str | None, school_code: str | None,
+                      expected_rows: int = 2, tier: str = COMPLETE) -> DataFrame:
+    """Verdict on the mart rows of one school: the expected number of rows, all
+    in ``tier``.  An unknown school gives 0 rows and fails."""
+    rows = mart.where((F.col("school_year") == F.lit(school_year)) & (F.col("school_code") == F.lit(school_code)))
     agg = rows.groupBy().agg(
         F.count(F.lit(1)).alias("n_rows"),
         count_if(F.coalesce(F.col("suppression_flag") != F.lit(tier), F.lit(True))).alias("_off"))
     all_in = (F.col("n_rows") > 0) & (F.col("_off") == 0)
     return agg.select("n_rows", all_in.alias("all_in_tier"),
                       ((F.col("n_rows") == expected_rows) & all_in).alias("passed"))
-
-
-def spot_check_school(mart: DataFrame, school_year: str, school_code: str,
-                      expected_rows: int = 2, tier: str = COMPLETE) -> DataFrame:
-    """A named school has the expected number of mart rows, all in one tier."""
-    rows = mart.where((F.col("school_year") == F.lit(school_year))
-                      & (F.col("school_code") == F.lit(school_code)))
-    return spot_check_rows(rows, expected_rows, tier)

@@ -207,12 +207,21 @@ def check_tier_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_tier_shape(_mart(spark, data_dir))
 
 
-def spot_check_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot-checks the first school that is Complete in both subjects."""
+def _chosen(mart: DataFrame, school_year: str | None, school_code: str | None) -> tuple[str | None, str | None]:
+    """The school asked for, else the first one that is Complete in both subjects.
+
+    As plain values, so that filters on them reach the scan of either table.
+    """
+    if school_year is not None and school_code is not None:
+        return school_year, school_code
+    return jobs.first_complete_school(mart).first() or (None, None)
+
+
+def spot_check_school(spark: SparkSession, data_dir: str, school_year: str | None = None,
+                      school_code: str | None = None) -> DataFrame:
+    """Spot-checks one school, by default the first that is Complete in both subjects."""
     mart = _mart(spark, data_dir)
-    chosen = jobs.first_complete_school(mart)
-    rows = mart.join(chosen, on=["school_year", "school_code"], how="left_semi")
-    return quality.spot_check_rows(rows)
+    return quality.spot_check_school(mart, *_chosen(mart, school_year, school_code))
 
 
 def verify_smoke_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,12 +279,12 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.tier_profile(_mart(spark, data_dir))
 
 
-def school_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drills into the ELA cells of the first school Complete in both subjects."""
+def school_drilldown(spark: SparkSession, data_dir: str, school_year: str | None = None,
+                     school_code: str | None = None, subject: str = "ELA") -> DataFrame:
+    """Drills into the cells of one school, by default the first that is Complete in both subjects."""
     lay = layers(spark, data_dir)
-    chosen = jobs.first_complete_school(lay["school_subject_proficiency"])
-    cells = lay["int_school_subject_grade"].join(chosen, on=["school_year", "school_code"], how="left_semi")
-    return audit.drilldown_rows(cells.where(F.col("subject") == F.lit("ELA")))
+    chosen = _chosen(lay["school_subject_proficiency"], school_year, school_code)
+    return audit.school_drilldown(lay["int_school_subject_grade"], *chosen, subject)
 
 
 def recompute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
