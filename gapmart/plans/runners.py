@@ -19,6 +19,7 @@ from gapmart.plans import audit, comparisons, curation, extensions, jobs, qualit
 from gapmart.plans.models import build_layers
 from gapmart.plans.models import enrollment_long as _enrollment_long
 from gapmart.plans.models import relevant_assessments as _relevant
+from gapmart.plans.models import school_key
 from gapmart.plans.models import stage_assessments as _stage_a
 from gapmart.plans.models import stage_enrollment as _stage_e
 from gapmart.session import work_dir
@@ -207,21 +208,27 @@ def check_tier_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_tier_shape(_mart(spark, data_dir))
 
 
-def _chosen(mart: DataFrame, school_year: str | None, school_code: str | None) -> tuple[str | None, str | None]:
-    """The school asked for, else the first one that is Complete in both subjects.
+School = tuple[str | None, str | None]
 
-    As plain values, so that filters on them reach the scan of either table.
+
+def _school_layers(spark: SparkSession, data_dir: str, school: School) -> tuple[School, dict[str, DataFrame]]:
+    """A school (year and key) and its layers, from its own rows of the tables only.
+
+    Without a school, it is the first one that is Complete in both subjects.
     """
-    if school_year is not None and school_code is not None:
-        return school_year, school_code
-    return jobs.first_complete_school(mart).first() or (None, None)
+    if None in school:
+        school = jobs.first_complete_school(_mart(spark, data_dir)).first() or (None, None)
+    t, (year, code) = load_tables(spark, data_dir), school
+    of_year = F.col("school_year") == F.lit(year)
+    return school, build_layers(t["assessments"].where(of_year & (F.col("full_code") == F.lit(code))),
+                                t["enrollment"].where(of_year & (school_key() == F.lit(code))))
 
 
 def spot_check_school(spark: SparkSession, data_dir: str, school_year: str | None = None,
                       school_code: str | None = None) -> DataFrame:
     """Spot-checks one school, by default the first that is Complete in both subjects."""
-    mart = _mart(spark, data_dir)
-    return quality.spot_check_school(mart, *_chosen(mart, school_year, school_code))
+    school, lay = _school_layers(spark, data_dir, (school_year, school_code))
+    return quality.spot_check_school(lay["school_subject_proficiency"], *school)
 
 
 def verify_smoke_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +289,8 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_drilldown(spark: SparkSession, data_dir: str, school_year: str | None = None,
                      school_code: str | None = None, subject: str = "ELA") -> DataFrame:
     """Drills into the cells of one school, by default the first that is Complete in both subjects."""
-    lay = layers(spark, data_dir)
-    chosen = _chosen(lay["school_subject_proficiency"], school_year, school_code)
-    return audit.school_drilldown(lay["int_school_subject_grade"], *chosen, subject)
+    school, lay = _school_layers(spark, data_dir, (school_year, school_code))
+    return audit.school_drilldown(lay["int_school_subject_grade"], *school, subject)
 
 
 def recompute_rates(spark: SparkSession, data_dir: str) -> DataFrame:

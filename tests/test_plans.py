@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from gapmart.plans import audit, reports, runners
 from gapmart.plans.models import build_layers
 
@@ -67,3 +69,15 @@ def test_subject_expansion_is_not_a_join(spark):
     a, e = fixtures.tables(spark)
     text = plan_text(build_layers(a, e)["int_school_subject_grade"])
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_chosen_school_is_filtered_in_the_scan(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    cells = runners.school_subject_grade_cells(spark, folder).where("subject = 'Math' and school_code is not null")
+    year, code = cells.orderBy("school_code", "school_year").select("school_year", "school_code").first()
+    found = runners.school_drilldown(spark, folder, year, code, "Math")
+    assert f"EqualTo(full_code,{code})" in plan_text(found)
+    assert f"EqualTo(full_code,{code})" in plan_text(runners.spot_check_school(spark, folder, year, code))
+    expected = cells.where(F.col("school_code") == code).where(F.col("school_year") == year)
+    columns = ["grade", "enrollment", "pct_proficient", "is_suppressed"]
+    assert [tuple(r) for r in found.select(columns).collect()] == [tuple(r) for r in expected.select(columns).orderBy("grade").collect()]
