@@ -22,15 +22,19 @@ def training_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     """At most ``per_label`` texts for each value of ``label`` in ``labels`` (``doc_id``, ``label``).
 
     Documents are taken by the hash of their id, from outside the held-out fold.
+    An id gives one text to each of its labels, however often it is repeated; when
+    ``docs`` has a ``label`` too, that text comes from a row with the same label.
     """
     known = labels.where(F.col("label").isNotNull() & ~held_out()).select("doc_id", "label")
-    # A share that leaves about twice as many as needed keeps the ranking small at any size.
+    # A share that leaves at least twice as many ids as needed keeps the ranking small at any size.
     # Stored, so that Spark knows its size and need not deal all labels out to join it.
-    share = stage(known.groupBy("label").agg((F.lit(2.0 * per_label) / F.count(F.lit(1))).alias("share")), "label-shares")
+    share = stage(known.groupBy("label").agg((F.lit(2.0 * per_label + 20) / F.approx_count_distinct("doc_id")).alias("share")),
+                  "label-shares")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    drawn = known.join(share, "label").where(draw < F.col("share"))
+    drawn = known.join(share, "label").where(draw < F.col("share")).select("doc_id", "label").distinct()
     order = Window.partitionBy("label").orderBy(draw, "doc_id")
-    chosen = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
-    rows = docs.where(F.col("text") != "").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(
-        F.broadcast(chosen), "doc_id")  # per_label rows for each label at most
-    return sorted((r["text"], r["label"]) for r in rows.select("text", "label").limit(50 * per_label).collect())
+    chosen = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
+    on = [c for c in chosen.columns if c in docs.columns]
+    texts = docs.where(F.col("text") != "").select(*on, F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    rows = texts.join(F.broadcast(chosen), on)  # per_label ids for each label at most
+    return sorted((r["text"], r["label"]) for r in rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect())

@@ -3,8 +3,9 @@
 Two texts are alike when they hold the same short byte strings: the kernel
 counts the n-grams of one to four bytes that occur in both, however often, and
 normalises by how many each has.  A few landmark texts stand in for the training
-set (Nyström), on which one ridge regression per language is solved.  Scoring is
-two matrix products per batch of documents.
+set (Nyström), on which one ridge regression per language is solved.  The kernel
+is linear in the n-grams' marks, so the solution comes down to one weight per
+n-gram and language, and scoring is one matrix product per batch of documents.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ _BATCH = 256
 
 class Model(NamedTuple):
     languages: list[str]
-    landmarks: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # of each n-gram for each language
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
@@ -50,21 +50,27 @@ def fit(examples: list[tuple[str, str]], landmarks_per_language: int) -> Model |
     if not examples:
         return None
     languages = sorted({language for _, language in examples})
-    marks = gram_presence([text for text, _ in examples])
-    of = np.array([languages.index(language) for _, language in examples])
+    place = {language: k for k, language in enumerate(languages)}
+    of = np.array([place[language] for _, language in examples])
     chosen = np.concatenate([np.flatnonzero(of == k)[:landmarks_per_language] for k in range(len(languages))])
-    kernel, among = marks @ marks[chosen].T, marks[chosen] @ marks[chosen].T
-    targets = np.where(of[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    balance = (len(of) / np.bincount(of))[of][:, None]  # each language weighs the same
-    left = kernel.T.astype(float) @ (balance * kernel) + RIDGE * len(of) * (among + 1e-3 * np.eye(len(chosen)))
-    return Model(languages, marks[chosen], np.linalg.solve(left, kernel.T @ (balance * targets)).astype(np.float32))
+    landmarks = gram_presence([examples[i][0] for i in chosen])
+    balance = len(of) / np.bincount(of)  # each language weighs the same
+    left = RIDGE * len(of) * ((landmarks @ landmarks.T).astype(float) + 1e-3 * np.eye(len(chosen)))
+    right = np.zeros((len(chosen), len(languages)))
+    for start in range(0, len(of), _BATCH):
+        part = of[start:start + _BATCH]
+        kernel = (gram_presence([text for text, _ in examples[start:start + _BATCH]]) @ landmarks.T).astype(float)
+        weighted = balance[part][:, None] * kernel
+        left += kernel.T @ weighted
+        right += weighted.T @ np.where(part[:, None] == np.arange(len(languages)), 1.0, -1.0)
+    return Model(languages, landmarks.T @ np.linalg.solve(left, right).astype(np.float32))
 
 
 def predict(model: Model | None, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The language of each text, and a score from 0 to 1."""
     if model is None:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    values = gram_presence([t or "" for t in texts]) @ model.landmarks.T @ model.weights
+    values = gram_presence([t or "" for t in texts]) @ model.weights
     best, score = values.argmax(axis=1), np.clip((values.max(axis=1) + 1) / 2, 0, 1).astype(float)
     letters = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
     return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, letters, strict=True)], np.where(letters, score, 0.0)
@@ -78,8 +84,8 @@ def identify_languages(docs: DataFrame, per_language: int = 500, landmarks_per_l
     null or has no letter gets ``und`` and score 0, and so does every text when no
     language is known.
     """
-    model = fit(training_texts(docs, docs.select("doc_id", F.col("lang").cast("string").alias("label")), per_language),
-                landmarks_per_language)
+    known = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string").alias("label"))
+    model = fit(training_texts(known, known.select("doc_id", "label"), per_language), landmarks_per_language)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, thr
     compresses alike with both dictionaries.  Without examples of both labels
     every score is 0.5.
     """
-    model = fit(training_texts(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")), per_label))
+    model = fit(training_texts(docs.select("doc_id", "text"), labels.select("doc_id", F.col("quality").cast("int").alias("label")),
+                               per_label))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
