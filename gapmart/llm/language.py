@@ -2,10 +2,11 @@
 
 Two texts are alike when they hold the same short byte strings: the kernel
 counts the n-grams of one to four bytes that occur in both, however often, and
-normalises by how many each has.  A few landmark texts stand in for the training
-set (Nyström), on which one ridge regression per language is solved.  The kernel
-is linear in the n-grams' marks, so the solution comes down to one weight per
-n-gram and language, and scoring is one matrix product per batch of documents.
+normalises by how many each has.  Long texts are compared piece by piece, and the
+results averaged.  A few landmark texts stand in for the training set (Nyström), on
+which one ridge regression per language is solved.  The kernel is linear in the
+n-grams' marks, so the solution comes down to one weight per n-gram and language,
+and scoring is one matrix product per batch of documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ UNKNOWN = "und"
 LONGEST = 4
 #: n-grams are told apart by a hash of so many bits.
 HASH_BITS = 13
+#: A longer text is cut into pieces, since it would hold nearly every n-gram's hash, in any language.
+PIECE_BYTES = 4096
 RIDGE = 1e-2
 _BATCH = 256
 
@@ -34,15 +37,25 @@ class Model(NamedTuple):
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
-    """One row per text that marks its n-grams, scaled to length one."""
-    marks = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
-    for row, text in zip(marks, texts, strict=True):
-        data = np.frombuffer(text.lower().encode(), np.uint8).astype(np.uint32)
-        gram = np.zeros(len(data) + 1, np.uint32)
-        for n in range(min(LONGEST, len(data))):
-            gram = (gram[:-1] + np.uint32(n + 1)) * np.uint32(0x01000193) ^ data[n:]
-            row[gram * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)] = 1
-    return marks / np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1))
+    """One row per text that marks its n-grams, scaled to length one.
+
+    A text of more than ``PIECE_BYTES`` has the average of the rows of its pieces,
+    which are of equal size and together hold all its n-grams.
+    """
+    rows = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
+    for row, text in zip(rows, texts, strict=True):
+        data = np.frombuffer(text.lower().encode(), np.uint8)
+        pieces = max(1, -(-len(data) // PIECE_BYTES))
+        for k in range(pieces):
+            # The n-grams that start in this piece may end in the next.
+            piece = data[k * len(data) // pieces:(k + 1) * len(data) // pieces + LONGEST - 1].astype(np.uint32)
+            marks = np.zeros(1 << HASH_BITS, np.float32)
+            gram = np.zeros(len(piece) + 1, np.uint32)
+            for n in range(min(LONGEST, len(piece))):
+                gram = (gram[:-1] + np.uint32(n + 1)) * np.uint32(0x01000193) ^ piece[n:]
+                marks[gram * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)] = 1
+            row += marks / np.sqrt(max(marks.sum(), 1) * pieces ** 2)
+    return rows
 
 
 def fit(examples: list[tuple[str, str]], landmarks_per_language: int) -> Model | None:

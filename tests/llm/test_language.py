@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from gapmart.llm.language import gram_presence, identify_languages
+from gapmart.llm.language import fit, gram_presence, identify_languages, predict
 
 # Made-up words in four spellings stand for languages.
 WORDS = {"en": ["the", "thing", "with", "wash", "ough"], "de": ["schön", "nicht", "und", "zeit", "größe"],
@@ -16,6 +16,21 @@ def test_kernel_counts_common_grams():
     assert not gram_presence([""]).any()
 
 
+def test_very_long_texts_keep_their_language():
+    rnd = random.Random(3)
+
+    def text(often, words):
+        # Made-up words: all languages use all letters, each prefers some.
+        letters = rnd.choices(often * 3 + "abcdefghijklmnopqrstuvwxyz", k=6 * words)
+        return " ".join("".join(letters[i:i + 6]) for i in range(0, len(letters), 6))
+
+    often = {"xa": "aeiourst", "xb": "bdglmnop", "xc": "cfhjkqvz"}
+    model = fit([(text(of, 100), lang) for lang, of in often.items() for _ in range(40)], 20)
+    found, scores = predict(model, [text(of, words) for of in often.values() for words in (580, 150_000)])
+    assert found == ["xa", "xa", "xb", "xb", "xc", "xc"]
+    assert np.abs(scores[::2] - scores[1::2]).max() < 0.1
+
+
 def test_held_out_texts_get_their_language(spark):
     rnd = random.Random(6)
     rows = [(i, " ".join(rnd.choice(WORDS[lang]) for _ in range(rnd.randint(5, 80))), lang)
