@@ -2,8 +2,8 @@
 
 A streaming parser cuts a page into lines, one per block of text, and counts the
 tags around each.  Prose has much text per tag, menus and link lists have little:
-the ratio is smoothed over neighbouring lines, and lines above a threshold mark
-the content.  The content's container is then kept whole, so short paragraphs
+the logarithm of the ratio is smoothed over neighbouring lines, and lines above a
+fixed threshold mark the content, however long others are.  The content's container is then kept whole, so short paragraphs
 inside an article survive, while parts that the markup itself declares to be
 something else never count.
 """
@@ -29,11 +29,15 @@ _REGIONS = frozenset(("article", "main"))
 #: Elements that end an open paragraph, whether or not it has an end tag.
 _END_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                    "menu nav ol p pre section table ul".split())
+#: Elements that are parts of a text; the others can be the container of one.
+_PARTS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dt dd dl pre blockquote figure figcaption".split())
 #: Words in a class, id or role that name something other than the article; "has-sidebar" names its surroundings.
 _OTHER = re.compile(r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|adverts?|advertisement|advertising|sponsored|promo|banner|cookies?|consent|gdpr|notice|"
                     r"popup|modal|overlay|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|"
                     r"replies|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|"
                     r"contentinfo|complementary|alert)(?:$|[\s_-])", re.IGNORECASE)
+#: Characters per tag from which a line counts as prose.
+_PROSE = 10
 _KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 
@@ -41,6 +45,8 @@ class Line(NamedTuple):
     text: str
     tags: int
     region: int  # number of the article or main element around it, or -1
+    depth: int  # number of containers around it
+    shared: int  # how many of them are also around the line before
 
 
 class _Lines(HTMLParser):
@@ -51,15 +57,25 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is left out, region around its content
+        self.open: list[tuple[str, bool, int, int]] = []  # element, whether it is left out, region and depth of its content
         self.regions = 0
+        self.shared = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.tags, self.open[-1][2] if self.open else -1))
-            self.tags = 0
+            _, _, region, depth = self._innermost()
+            self.lines.append(Line(text, self.tags, region, depth, self.shared))
+            self.tags, self.shared = 0, depth
         self.parts.clear()
 
+    def _innermost(self) -> tuple[str, bool, int, int]:
+        return self.open[-1] if self.open else ("", False, -1, 0)
+
+    def _close(self, first: int) -> None:
+        """Closes the open elements from the given one on."""
+        del self.open[first:]
+        self.shared = min(self.shared, self._innermost()[3])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
@@ -70,15 +86,15 @@ class _Lines(HTMLParser):
         elif not other:
             return
         if self.open and (self.open[-1][0] == "p" and tag in _END_P or self.open[-1][0] == tag == "li"):
-            self.open.pop()
+            self._close(-1)
         if tag in _VOID:
             return
-        _, left_out, region = self.open[-1] if self.open else ("", False, -1)
+        _, left_out, region, depth = self._innermost()
         if tag == "header" and region < 0:
             other = True
         if tag in _REGIONS and region < 0 and not left_out:
             region, self.regions = self.regions, self.regions + 1
-        self.open.append((tag, left_out or other, region))
+        self.open.append((tag, left_out or other, region, depth + (tag not in _PARTS)))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -86,7 +102,7 @@ class _Lines(HTMLParser):
             self._end_line()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self._close(i)
                 break
             if self.open[i][0] in _NEVER and tag == "p":
                 break
@@ -97,11 +113,22 @@ class _Lines(HTMLParser):
 
 
 def content_lines(lines: list[Line]) -> np.ndarray:
-    """Marks lines whose smoothed ratio of text to tags reaches the threshold."""
-    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines])
+    """Marks lines of prose among prose; all lines when there are none."""
+    ratio = np.log1p([len(line.text) / max(1, line.tags) for line in lines])
     weight = np.convolve(np.ones(len(ratio)), _KERNEL)[2:-2]
     smooth = np.convolve(ratio, _KERNEL)[2:-2] / weight
-    return smooth >= min(smooth.std(), smooth.max())
+    content = np.minimum(ratio, smooth) >= np.log1p(_PROSE)
+    return content if content.any() else ~content
+
+
+def container(lines: list[Line], first: int, last: int) -> list[Line]:
+    """All lines of the innermost container that holds both given ones."""
+    depth = min([lines[first].depth, *(line.shared for line in lines[first + 1:last + 1])])
+    while first > 0 and lines[first].shared >= depth:
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1].shared >= depth:
+        last += 1
+    return lines[first:last + 1]
 
 
 def main_text(html: str | None) -> str:
@@ -119,14 +146,14 @@ def main_text(html: str | None) -> str:
         chosen = {line.region for line, is_content in zip(lines, content, strict=True) if is_content} & regions or regions
         return " ".join(line.text for line in lines if line.region in chosen)
     first, last = np.flatnonzero(content)[[0, -1]]
-    return " ".join(line.text for line in lines[first:last + 1])
+    return " ".join(line.text for line in container(lines, first, last))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages`` (``html`` besides).
 
-    A page without an article has the text around its content lines; a null or
-    empty page has an empty text.  Repeated rows are kept.
+    A page without an article has the whole text of the innermost container around
+    its content lines; a null or empty page has an empty text.  Repeated rows are kept.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

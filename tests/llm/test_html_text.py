@@ -19,6 +19,17 @@ def test_page_without_an_article_element():
     assert main_text(PAGE % body) == f"Heading of it {PROSE} Short. {PROSE}"
 
 
+def test_one_long_paragraph_does_not_hide_the_others():
+    texts = ["Title", "long " * 400, *[f"{PROSE} {i}" for i in range(20)], "End."]
+    story = "".join(f"<p>{t}</p>" for t in texts)
+    links = "<div><a href='/'>Home</a> <a href='/x'>X</a></div>"
+    whole = " ".join(" ".join(texts).split())
+    assert main_text(f"<body>{links}<div>{story}</div>{links}</body>") == whole
+    # Sections of their own, the last without a long line.
+    parts = "".join(f"<div><p>{t}</p></div>" for t in texts)
+    assert main_text(f"<body>{links}<div>{parts}</div>{links}</body>") == whole
+
+
 def test_unclosed_notice_ends_with_the_next_block():
     body = f"<div class='page has-sidebar'><p class='notice'>Notice<br>of a kind<p>{PROSE}<ul><li class='ad'>Buy<li>Point</ul></div>"
     assert main_text(f"<body>{body}</body>") == f"{PROSE} Point"
