@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.llm.labelled import held_out, training_texts
+from gapmart.llm.labelled import PIECES, held_out, training_texts
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -89,16 +89,18 @@ def predict(model: Model | None, texts: list[str | None]) -> tuple[list[str], np
     return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, letters, strict=True)], np.where(letters, score, 0.0)
 
 
-def identify_languages(docs: DataFrame, per_language: int = 500, landmarks_per_language: int = 50) -> DataFrame:
+def identify_languages(docs: DataFrame, per_language: int = 500, landmarks_per_language: int = 50,
+                       pieces_per_text: int = PIECES) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     The model learns from at most ``per_language`` documents of each non-null
-    ``lang`` outside the held-out fold; every whole text is scored.  A text that is
+    ``lang`` outside the held-out fold, and of a long one from ``pieces_per_text``
+    pieces of 1,024 characters over its whole length; every whole text is scored.  A text that is
     null or has no letter gets ``und`` and score 0, and so does every text when no
     language is known.
     """
     known = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string").alias("label"))
-    model = fit(training_texts(known, known.select("doc_id", "label"), per_language), landmarks_per_language)
+    model = fit(training_texts(known, known.select("doc_id", "label"), per_language, pieces_per_text), landmarks_per_language)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

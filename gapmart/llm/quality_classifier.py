@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.llm.labelled import held_out, training_texts
+from gapmart.llm.labelled import PIECES, held_out, training_texts
 
 #: Short pieces, since a text soon teaches the compressor more than a dictionary does.
 PIECE_BYTES = 256
@@ -92,17 +92,19 @@ def fit(examples: list[tuple[str, int]]) -> Model | None:
     return Model(good, bad, *_logistic(x, y))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, threshold: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, threshold: float = 0.3,
+                  pieces_per_text: int = PIECES) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  The model learns from at
-    most ``per_label`` documents of each label outside the held-out fold; every
-    whole text is scored.  Null and empty texts get the score of a text that
+    most ``per_label`` documents of each label outside the held-out fold, and of a
+    long one from ``pieces_per_text`` pieces of 1,024 characters over its whole
+    length; every whole text is scored.  Null and empty texts get the score of a text that
     compresses alike with both dictionaries.  Without examples of both labels
     every score is 0.5.
     """
     model = fit(training_texts(docs.select("doc_id", "text"), labels.select("doc_id", F.col("quality").cast("int").alias("label")),
-                               per_label))
+                               per_label, pieces_per_text))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
