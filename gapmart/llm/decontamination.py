@@ -31,7 +31,7 @@ def normal_words(text: str | None) -> list[bytes]:
 
 
 class Hits(NamedTuple):
-    """Word ranges [start, end) that windows cover, and the items they belong to."""
+    """Word ranges [start, end) that windows cover, and the ids of their items, where they have one."""
     n_words: int
     ranges: list[tuple[int, int]]
     items: set[str]
@@ -40,10 +40,10 @@ class Hits(NamedTuple):
 class Scanner:
     """The automaton over the windows of some benchmark items."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         import ahocorasick
 
-        owners: dict[str, list[str]] = defaultdict(list)
+        owners: dict[str, list[str | None]] = defaultdict(list)
         self.lengths: dict[str, int] = {}
         for item_id, text in items:
             words = normal_words(text)
@@ -54,7 +54,7 @@ class Scanner:
                 self.lengths[key] = len(window)
         self.automaton = ahocorasick.Automaton()
         for key, ids in owners.items():
-            self.automaton.add_word(key, (len(key), self.lengths[key], tuple(set(ids))))
+            self.automaton.add_word(key, (len(key), self.lengths[key], tuple(set(ids) - {None})))
         self.automaton.make_automaton()
 
     def scan(self, text: str | None) -> Hits:
@@ -77,12 +77,10 @@ class Scanner:
         return Hits(len(words), merged, {item for _, (_, _, ids) in found for item in ids})
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, str]]]:
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str | None, str]]]:
     """The benchmark's items in blocks of bounded size, one at a time."""
     block, held = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        if row[0] is None:
-            continue
         block.append((row[0], row[1]))
         held += len(normal_words(row[1]))
         if held >= block_words:
@@ -91,7 +89,7 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def _scan_block(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+def _scan_block(docs: DataFrame, items: list[tuple[str | None, str]]) -> DataFrame:
     """``docs`` with ``text`` last, which is replaced by what the scan finds."""
     shared, kept = docs.sparkSession.sparkContext.broadcast(items), docs.columns[:-1]
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -115,8 +113,9 @@ def _scan_block(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: ``n_words``, ``ranges`` of covered words and the ``items`` found.
 
-    An item of fewer than ten words is one window; items without words or id are
-    passed over.  A null text has no words.  Repeated rows are kept.  A benchmark
+    An item of fewer than ten words is one window; items without words are passed
+    over.  The words of an item without an id are covered like any other's, only
+    ``items`` does not name it.  A null text has no words.  Repeated rows are kept.  A benchmark
     beyond one block adds a pass over the corpus for each further block.
     """
     docs = docs.select("doc_id", F.col("text").cast("string"))
@@ -147,5 +146,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in docs.columns]
     for block in blocks:
         rows = docs.select(F.struct(*columns).alias("row"), F.col("text").cast("string"))
-        docs = _scan_block(rows, block).where(F.size("items") == 0).select("row.*")
+        docs = _scan_block(rows, block).where(F.size("ranges") == 0).select("row.*")
     return docs

@@ -22,7 +22,7 @@ def _brute(text, items):
                 if words[k:k + len(window)] == window:
                     hit.update(range(k, k + len(window)))
                     found.add(item_id)
-    return len(words), len(hit), found
+    return len(words), len(hit), found - {None}
 
 
 text = st.lists(st.sampled_from(["a", "B", "ab", "é", "a-b", " ", "1", "\n"]), max_size=40).map(" ".join)
@@ -31,7 +31,7 @@ text = st.lists(st.sampled_from(["a", "B", "ab", "é", "a-b", " ", "1", "\n"]),
 @given(text, st.lists(text, max_size=4))
 @settings(max_examples=200, deadline=None)
 def test_scan_equals_brute_force(document, items):
-    items = [(str(i), t) for i, t in enumerate(items)]
+    items = [(str(i) if i else None, t) for i, t in enumerate(items)]
     found = Scanner(items).scan(document)
     assert (found.n_words, sum(b - a for a, b in found.ranges), found.items) == _brute(document, items)
 
@@ -43,11 +43,11 @@ def test_documents(spark):
             (4, None, 4), (2, "A short, ANSWER here", 2), (None, "nothing of note", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, items int")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    expected = sorted(((i, *_brute(t, [x for x in items if x[0]])) for i, t, _ in rows), key=str)
+    expected = sorted(((i, *_brute(t, items)) for i, t, _ in rows), key=str)
     for block_words in (1000, 1):
         hits = benchmark_hits(docs, benchmark, block_words).withColumn("n_hit", covered_words("ranges")).collect()
         assert sorted(((r.doc_id, r.n_words, r.n_hit, set(r["items"])) for r in hits), key=str) == expected
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r["items"] for r in kept.collect()) == [3, 4, 5]
+    assert kept.columns == docs.columns and sorted(r["items"] for r in kept.collect()) == [3, 4]
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
     assert benchmark_hits(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
