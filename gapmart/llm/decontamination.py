@@ -119,14 +119,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_words: int = BLO
     beyond one block adds a pass over the corpus for each further block.
     """
     docs = docs.select("doc_id", F.col("text").cast("string"))
-    blocks = list(_blocks(benchmark, block_words))
-    if len(blocks) == 1:
-        return _scan_block(docs, blocks[0])
+    blocks = _blocks(benchmark, block_words)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        return _scan_block(docs, block)
     numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-docs")
     found = None
-    for block in blocks:
+    while block is not None:
         part = _scan_block(numbered, block)
+        if found is not None:
+            part = part.where(F.size("ranges") > 0)  # the first block's part has a row for every document
+        # Stored before the next block is fetched, so that the driver never holds the whole benchmark.
+        part = stage(part, "block-hits")
         found = part if found is None else found.unionByName(part)
+        block, following = following, next(blocks, None)
     joined = found.groupBy("row").agg(F.any_value("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
                                       F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
                                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))

@@ -3,6 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gapmart.llm import decontamination
 from gapmart.llm.decontamination import Scanner, benchmark_hits, covered_words, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -51,3 +52,26 @@ def test_documents(spark):
     assert kept.columns == docs.columns and sorted(r["items"] for r in kept.collect()) == [3, 4]
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
     assert benchmark_hits(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
+
+
+def test_few_blocks_of_the_benchmark_are_held_at_once(spark, monkeypatch):
+    blocks, stage, held, most = decontamination._blocks, decontamination.stage, [], []
+
+    def fetched(*args):
+        for block in blocks(*args):
+            held.append(block)
+            most.append(len(held))
+            yield block
+
+    def stored(rows, label):
+        table = stage(rows, label)
+        if label == "block-hits":
+            held.pop(0)
+        return table
+
+    monkeypatch.setattr(decontamination, "_blocks", fetched)
+    monkeypatch.setattr(decontamination, "stage", stored)
+    benchmark = spark.createDataFrame([(f"q{i}", f"word{i}") for i in range(5)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "word0 word4"), (2, "none")], "doc_id long, text string")
+    found = {r.doc_id: r["items"] for r in benchmark_hits(docs, benchmark, 1).collect()}
+    assert found == {1: ["q0", "q4"], 2: []} and len(most) >= 5 and max(most) == 2
