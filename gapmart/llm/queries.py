@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapmart.llm.collocations import collocations
 from gapmart.llm.decontamination import benchmark_hits, covered_words
 from gapmart.llm.html_text import extract_pages
 from gapmart.llm.language import identify_languages
+from gapmart.llm.minhash import shingle_duplicates
 from gapmart.llm.packing import pack_documents
 from gapmart.llm.quality_classifier import score_quality
 from gapmart.llm.quality_rules import quality_counts
@@ -85,3 +87,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share most of their word shingles, for every document."""
+    return shingle_duplicates(_table(spark, data_dir, "documents"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
