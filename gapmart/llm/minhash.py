@@ -5,18 +5,19 @@ signature: its leading bits choose one of ``BINS`` bins, each bin keeps its
 smallest hash, and an empty bin borrows from a bin drawn at random for it
 (optimal densification).  Texts with an equal band of ``ROWS`` bins share a bucket.
 In a bucket only one text, its centre, is compared with the others, on their whole sets
-of shingles.  The centre then leaves, and buckets whose other texts are not yet known to
-be linked go on with a new one, so no link is lost and a family of
-copies costs one comparison each.
+of shingles, so a family of copies costs one comparison each.  Texts that
+buckets connect but that are not linked then, are compared with their whole family, in blocks of
+bounded size; so a link between two texts that both differ from the centre is found, too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.llm.components import component_roots
@@ -25,6 +26,8 @@ from gapmart.sources.tables import stage
 BINS = 128
 #: Two texts that share 80 % of their shingles miss all 32 buckets once in 20 million times.
 ROWS = 4
+#: Shingles that one task holds at a time, roughly.
+BLOCK_SHINGLES = 1 << 19
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SLICE = 1 << 20
 #: For each bin the order in which it looks for one that is not empty.
@@ -127,32 +130,97 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return whole.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links_to(held: list[tuple[int, int, np.ndarray]], rows: Iterator[tuple[int, int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between ``rows`` and ``held`` texts (node, group, shingles) that join two groups.
+
+    The held shingles are sorted once; looking a text up there gives what it shares
+    with every held text.
+    """
+    nodes, groups, sets = zip(*held, strict=True)
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(hashes := np.concatenate(sets), kind="stable")
+    hashes, owner = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    joined: dict[int, int] = {}
+
+    def find(group: int) -> int:
+        while group in joined:
+            group = joined[group]
+        return group
+
+    for node, group, own in rows:
+        first, end = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
+        count = end - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[at], minlength=len(sets))
+        for k in np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared)).tolist():
+            if (one := find(group)) != (other := find(groups[k])):
+                joined[max(one, other)] = min(one, other)
+                yield node, nodes[k]
+
+
+def _links_of_others(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that stars have missed.
+
+    ``members`` (``node``, ``n_shingles``, ``family``, ``group``) has families of texts that
+    buckets connect, and the linked groups in them.  Texts outside the largest group of their family
+    are compared with the whole family, a block of them with a slice of it at a time.
+    """
+    groups = members.groupBy("family", "group").agg(F.sum("n_shingles").alias("size"))
+    families = groups.groupBy("family").agg(F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    families = stage(families.where("n > 1").select(
+        "family", F.col("most.group").alias("largest"), F.ceil((F.col("size") - F.col("most.size")) / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(F.col("size") / (4 * BLOCK_SHINGLES)).alias("slices")), "families")
+    rows = stage(members.join(families, "family"), "family-members")
+
+    def dealt(count: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    kept = ["family", "node", "group"]
+    others = rows.where(F.col("group") != F.col("largest")).select(*kept, dealt("blocks", 1).alias("block"), each("slices").alias("slice"), F.lit(0).alias("side"))
+    whole = rows.select(*kept, each("blocks").alias("block"), dealt("slices", 2).alias("slice"), F.lit(1).alias("side"))
+    task = ["family", "block", "slice"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read() -> Iterator[tuple]:
+            for batch in batches:
+                for *key, side, node, group, text in zip(*[c.to_pylist() for c in batch.columns[:-1]], batch.column(6), strict=True):
+                    yield key, side, (node, group, shingles(text.as_py(), words))
+
+        for _, of_task in groupby(read(), key=lambda row: row[0]):
+            held = []
+            for side, rows in groupby(of_task, key=lambda row: row[1]):
+                found = (row for _, _, row in rows)
+                if side == 0:
+                    held = list(found)
+                elif held:
+                    links = list(_links_to(held, found, percent))
+                    yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    pairs = others.unionByName(whole).join(texts, "node").select(*task, "side", "node", "group", "text")
+    return pairs.repartition(*task).sortWithinPartitions(*task, "side").mapInArrow(compare, "a long, b long")
+
+
 def _linked(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(``node``, ``root``) of texts that are linked with another."""
     rows = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    shared = stage(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared-buckets")
-    members = stage(rows.join(shared, "bucket"), "bucket-members")
-    wanted = members.select("node").distinct().join(nodes.select("node", *_TEXT, "least"), "node")
-    texts = stage(docs.join(wanted, (docs["doc_id"].eqNullSafe(wanted["least"])) & (docs["t1"] == wanted["t1"]) & (docs["t2"] == wanted["t2"]))
-                  .select("node", "text").dropDuplicates(["node"]), "texts")
-    members = members.withColumn("root", F.col("node"))
-    links = None
-    while True:
-        # The centre comes from the smallest group of linked texts in its bucket.
-        groups = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "n_shingles")).alias("one"))
-        centres = groups.groupBy("bucket").agg(F.min(F.struct("n", "one", "root")).alias("c"), F.count(F.lit(1)).alias("groups"))
-        centres = stage(centres.where("groups > 1").select("bucket", F.col("c.one.node").alias("a"), F.col("c.one.n_shingles").alias("n_a"),
-                                                           F.col("c.root").alias("root_a")), "centres")
-        if centres.isEmpty():
-            return component_roots(links) if links else members.select("node", "root").limit(0)
-        others = stage(members.join(centres, "bucket").where("node <> a"), "others")
-        least, most = F.least("n_shingles", "n_a"), F.greatest("n_shingles", "n_a")
-        pairs = others.where((F.col("root") != F.col("root_a")) & (100 * least >= percent * most)).select("a", F.col("node").alias("b")).distinct()
-        found = stage(_confirmed(pairs, texts, words, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = component_roots(links).withColumnRenamed("root", "new_root")
-        members = stage(others.select("bucket", "node", "n_shingles").join(roots, "node", "left").select(
-            "bucket", "node", "n_shingles", F.coalesce("new_root", "node").alias("root")), "bucket-members")
+    centres = rows.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("c"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join has a shuffle of its own, which can split the texts of a frequent bucket.
+    centres = stage(centres.select("bucket", F.col("c.node").alias("a"), F.col("c.n_shingles").alias("n_a")), "centres")
+    stars = stage(rows.join(centres, "bucket").where("node <> a").select("a", F.col("node").alias("b"), "n_a", F.col("n_shingles").alias("n_b")).distinct(), "stars")
+    families = stage(component_roots(stars.select("a", "b")), "candidate-families")
+    families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct()).distinct()
+    wanted = stage(families.withColumnRenamed("root", "family").join(nodes.drop("buckets"), "node"), "candidates")
+    same_row = docs["doc_id"].eqNullSafe(wanted["least"]) & (docs["t1"] == wanted["t1"]) & (docs["t2"] == wanted["t2"])
+    texts = stage(docs.join(wanted, same_row).select("node", "text").dropDuplicates(["node"]), "texts")
+
+    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    links = stage(_confirmed(stars.where(close).select("a", "b"), texts, words, percent), "star-links")
+    groups = component_roots(links).withColumnRenamed("root", "group")
+    members = stage(wanted.join(groups, "node", "left").select("node", "n_shingles", "family", F.coalesce("group", "node").alias("group")), "members")
+    return component_roots(links.unionByName(_links_of_others(members, texts, words, percent)))
 
 
 def shingle_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:

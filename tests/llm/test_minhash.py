@@ -2,7 +2,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from gapmart.llm import minhash
 from gapmart.llm.minhash import alike, buckets, shingle_duplicates, shingles
 
 SCHEMA = "doc_id long, text string, node string"
@@ -33,7 +35,9 @@ def expected_rows(docs):
     return sorted((doc_id, len(s), least[find(i)], doc_id == least[find(i)]) for i, ((doc_id, _), s) in enumerate(zip(docs, sets, strict=True)))
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [300, minhash.BLOCK_SHINGLES])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
     rnd = random.Random(8)
     vocabulary = [f"W{i}" for i in range(300)]
     docs, texts = [], []
