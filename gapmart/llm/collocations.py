@@ -10,6 +10,7 @@ blocks are merged range by range of the quotient.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 from gapmart.sources.tables import stage
 
 UNKNOWN = "und"
-#: Words after which a block is closed; one text is never divided.
-BLOCK_WORDS = 1 << 20
+#: Words that a task holds before it closes the block of its largest language; one text is never divided.
+BLOCK_WORDS = 1 << 21
+#: Words whose phrases are counted at a time.
+_COUNT_WORDS = 1 << 19
 #: Phrases that meet in one range of quotients, at most, before equal ones are merged.
-RANGE_PHRASES = 1 << 22
+RANGE_PHRASES = 1 << 20
 #: Filters are merged as soon as they have so many entries together.
-_MERGE_AT = 1 << 20
+_MERGE_AT = 1 << 19
 _SLICE = 1 << 20
+_ROWS = 1 << 14
 
 #: A-Z become lower case, a tab is a blank, and the marks between pieces are line ends.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -62,31 +66,32 @@ def number_words(text: str, known: _Words) -> np.ndarray:
 
 def _number_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Blocks of numbered texts: a row with all ``numbers``, and a row per word with its count ``n``."""
-    def block_rows(block: int, languages: dict[str, tuple[_Words, list[np.ndarray]]]) -> Iterator[pa.RecordBatch]:
-        for k, (lang, (known, texts)) in enumerate(languages.items()):
-            numbers = np.concatenate(texts)
-            counts = np.bincount(numbers, minlength=len(known))[_BREAK + 1:]
-            name = block + k
+    def block_rows(block: int, lang: str, known: _Words, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        numbers = np.concatenate(texts)
+        yield pa.RecordBatch.from_pydict({
+            "block": pa.array([block]), "lang": pa.array([lang]), "word": pa.nulls(1, pa.string()), "number": pa.nulls(1, pa.int32()),
+            "n": pa.nulls(1, pa.int64()), "numbers": pa.array([numbers.tobytes()], pa.binary())})
+        counts, words = np.bincount(numbers, minlength=len(known)), list(known)
+        for at in range(_BREAK + 1, len(words), _ROWS):
+            some, n = pa.array(words[at:at + _ROWS], pa.binary()).cast(pa.string()), counts[at:at + _ROWS]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([name]), "lang": pa.array([lang]), "word": pa.nulls(1, pa.string()), "number": pa.nulls(1, pa.int32()),
-                "n": pa.nulls(1, pa.int64()), "numbers": pa.array([numbers.tobytes()], pa.binary())})
-            words = list(known)[_BREAK + 1:]
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(np.full(len(words), name)), "lang": pa.array([lang] * len(words), pa.string()),
-                "word": pa.array(words, pa.binary()).cast(pa.string()), "number": pa.array(np.arange(len(words), dtype=np.int32) + _BREAK + 1),
-                "n": pa.array(counts), "numbers": pa.nulls(len(words), pa.binary())})
+                "block": pa.array(np.full(len(n), block)), "lang": pa.array([lang] * len(n)), "word": some,
+                "number": pa.array(np.arange(at, at + len(n), dtype=np.int32)), "n": pa.array(n), "numbers": pa.nulls(len(n), pa.binary())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held, languages = TaskContext.get().partitionId() << 36, 0, {}
+        block, sizes, languages = TaskContext.get().partitionId() << 36, Counter(), {}
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 known, texts = languages.setdefault(lang, (_words(), []))
                 texts.append(number_words(text.as_py(), known))
-                held += len(texts[-1])
-                if held >= block_words:
-                    yield from block_rows(block, languages)
-                    block, held, languages = block + len(languages), 0, {}
-        yield from block_rows(block, languages)
+                sizes[lang] += len(texts[-1])
+                if sizes.total() >= block_words:
+                    largest = max(sizes, key=sizes.get)
+                    yield from block_rows(block, largest, *languages.pop(largest))
+                    del sizes[largest]
+                    block += 1
+        for k, (lang, held) in enumerate(languages.items()):
+            yield from block_rows(block + k, lang, *held)
 
     return docs.mapInArrow(cut, "block long, lang string, word string, number int, n long, numbers binary")
 
@@ -124,10 +129,11 @@ def merge(filters: list[Filter]) -> Filter:
     return Filter(quotient[first], remainder[first], np.add.reduceat(count, first) if len(first) else count)
 
 
-def count_phrases(ids: np.ndarray, bits: int) -> Filter:
-    """All phrases of two and three words in a sequence of ids, in which 0 parts phrases."""
-    ids = np.append(ids.astype(np.uint64), np.uint64(0))
-    one, two, three = ids[:-2], ids[1:-1], ids[2:]
+def count_phrases(ids: np.ndarray, bits: int, starts: int | None = None) -> Filter:
+    """All phrases of two and three words in a sequence of ids, in which 0 parts phrases;
+    only those that begin with one of the first ``starts`` ids."""
+    ids = np.append(ids.astype(np.uint64), np.zeros(2, np.uint64))
+    one, two, three = ids[:-2][:starts], ids[1:-1][:starts], ids[2:][:starts]
     pair = (one > 0) & (two > 0)
     triple = pair & (three > 0)
     first = np.concatenate([one[pair], one[triple]])
@@ -135,28 +141,46 @@ def count_phrases(ids: np.ndarray, bits: int) -> Filter:
     return merge([Filter(permute(first, rest, bits), rest, np.ones(len(first), np.int64))])
 
 
+def _small(values: np.ndarray) -> bytes:
+    """Numbers in one byte each; those of 255 and more follow in full."""
+    small = np.minimum(values, 255).astype(np.uint8)
+    return small.tobytes() + values[small == 255].astype("<i8").tobytes()
+
+
+def _read_small(data: bytes, n: int, at: int) -> tuple[np.ndarray, int]:
+    """The next ``n`` numbers, and where they end."""
+    values = np.frombuffer(data, np.uint8, n, at).astype(np.int64)
+    large = values == 255
+    some = int(large.sum())
+    values[large] = np.frombuffer(data, "<i8", some, at + n)
+    return values, at + n + 8 * some
+
+
 def pack(part: Filter, bits: int) -> bytes:
-    """A filter as bytes: steps between quotients, remainders in as many bytes as they need, counts."""
-    size = -(-2 * bits // 8)
-    steps = np.diff(part.quotient, prepend=np.uint64(0)).astype("<u4")
-    remainders = part.remainder.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
-    small = np.minimum(part.count, 255).astype(np.uint8)
-    return b"".join([np.array([len(steps)], "<u4").tobytes(), steps.tobytes(), remainders.tobytes(), small.tobytes(),
-                     part.count[small == 255].astype("<i8").tobytes()])
+    """A filter as bytes: steps between quotients, counts, remainders in as many bytes as they need."""
+    remainders = part.remainder.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-2 * bits // 8)]
+    steps = np.diff(part.quotient.astype(np.int64), prepend=0)
+    return np.array([len(steps)], "<u4").tobytes() + _small(steps) + _small(part.count) + remainders.tobytes()
 
 
 def unpack(data: bytes, bits: int) -> Filter:
-    size, n = -(-2 * bits // 8), int(np.frombuffer(data, "<u4", 1)[0])
+    n, size = int(np.frombuffer(data, "<u4", 1)[0]), -(-2 * bits // 8)
+    steps, at = _read_small(data, n, 4)
+    count, at = _read_small(data, n, at)
     remainders = np.zeros((n, 8), np.uint8)
-    remainders[:, :size] = np.frombuffer(data, np.uint8, n * size, 4 + 4 * n).reshape(n, size)
-    count = np.frombuffer(data, np.uint8, n, 4 + (4 + size) * n).astype(np.int64)
-    count[count == 255] = np.frombuffer(data, "<i8", -1, 4 + (5 + size) * n)
-    return Filter(np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.uint64), remainders.view("<u8")[:, 0].astype(np.uint64), count)
+    remainders[:, :size] = np.frombuffer(data, np.uint8, n * size, at).reshape(n, size)
+    return Filter(np.cumsum(steps).astype(np.uint64), remainders.view("<u8")[:, 0].astype(np.uint64), count)
 
 
 def _frequent_phrases(blocks: DataFrame, bits: int, ranges: int, min_count: int) -> DataFrame:
     """Ids (``w1``, ``w2``, ``w3``, 0 for none) and count ``a`` of phrases; ``blocks`` has
     ``numbers`` and ``ids``, the corpus ids of the numbers that have one."""
+    def ranged(found: Filter) -> pa.RecordBatch:
+        # Ranges of equal width, since the permuted quotients are spread evenly.
+        borders = np.searchsorted(found.quotient, (np.arange(ranges + 1) * (1 << bits) // ranges).astype(np.uint64)).tolist()
+        rows = [(k, pack(Filter(*[c[a:b] for c in found]), bits)) for k, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["range", "filter"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for numbers, known in zip(batch.column(0), batch.column(1), strict=True):
@@ -165,13 +189,9 @@ def _frequent_phrases(blocks: DataFrame, bits: int, ranges: int, min_count: int)
                 pairs = known.values.flatten() if known.is_valid else None
                 if pairs:
                     ids[np.asarray(pairs[0])] = np.asarray(pairs[1])
-                found = count_phrases(ids[numbers], bits)
-                # Ranges of equal width, since the permuted quotients are spread evenly.
-                borders = np.searchsorted(found.quotient, (np.arange(ranges + 1) * (1 << bits) // ranges).astype(np.uint64))
-                rows = [(k, pack(Filter(*[c[a:b] for c in found]), bits))
-                        for k, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True)) if a < b]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.binary())], ["range", "filter"])
+                for at in range(0, len(numbers), _COUNT_WORDS):
+                    # Two more words end the phrases that start here, and those that start there are left to the next part.
+                    yield ranged(count_phrases(ids[numbers[at:at + _COUNT_WORDS + 2]], bits, _COUNT_WORDS))
 
     def frequent(filters: list[Filter]) -> pa.RecordBatch:
         found = merge(filters) if filters else Filter(*[np.empty(0, np.uint64)] * 2, np.empty(0, np.int64))

@@ -3,8 +3,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
-from gapmart.llm.collocations import collocations, merge, count_phrases, pack, restore, unpack
+from gapmart.llm.collocations import collocations, count_phrases, merge, pack, restore, unpack
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
 
@@ -50,7 +51,9 @@ def test_filters_give_phrases_back():
         assert (np.diff(again.quotient.astype(np.int64)) >= 0).all()
 
 
-def test_phrases_equal_those_of_a_plain_count(spark):
+@pytest.mark.parametrize("at_once", [40, 1 << 19])
+def test_phrases_equal_those_of_a_plain_count(spark, monkeypatch, at_once):
+    monkeypatch.setattr("gapmart.llm.collocations._COUNT_WORDS", at_once)
     rnd = random.Random(6)
     words = ["New", "york", "city", "é", "über", "a", "b", "\x1c", "-", "the"]
     docs = [("".join(rnd.choice(words) + rnd.choice([" ", "  ", "\t", " ", ". ", ",", "\n", "\r"]) for _ in range(rnd.randint(0, 60))),
