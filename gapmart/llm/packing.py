@@ -28,6 +28,8 @@ from gapmart.sources.tables import stage
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "ids array<int>, part int, nth long")
+#: A task hands its pieces on when they have so many tokens.
+_TOKENS_AT_ONCE = 1 << 19
 
 
 class Place(NamedTuple):
@@ -72,6 +74,12 @@ def plan_packs(histogram: dict[int, int], max_tokens: int) -> tuple[list[Place],
     return places, sequence
 
 
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64()] * 5 + [pa.list_(pa.int32()), pa.int32(), pa.int64()]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "part", "nth"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+
 def encode_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int,
                   keep_ids: bool) -> DataFrame:
     """Encode whole texts, append ``end_id`` and cut at multiples of ``max_tokens``.
@@ -82,8 +90,8 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = encoder(shared.value), TaskContext.get().partitionId(), defaultdict(int)
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), max_tokens):
@@ -91,12 +99,12 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids),
                                  piece.astype("i4") if keep_ids else None, part, seen[len(piece)]))
                     seen[len(piece)] += 1
-            if rows:
-                columns = list(zip(*rows, strict=True))
-                types = [pa.int64()] * 5 + [pa.list_(pa.int32()), pa.int32(), pa.int64()]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "part", "nth"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                held += len(ids)
+                if held >= _TOKENS_AT_ONCE:
+                    yield _piece_batch(rows)
+                    rows, held = [], 0
+        if rows:
+            yield _piece_batch(rows)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECES)
 

@@ -182,12 +182,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest ``doc_id``,
-    with all columns of ``docs`` unchanged.  Rows that are equal throughout count once."""
+    with all columns of ``docs`` unchanged."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("row_hash"))
-    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "row_hash")
+    # Stored, so that a row keeps its number.
+    rows = stage(docs.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-docs")
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
     texts = rows.select(order.alias("order"), F.col("row.text").cast("string").alias("text"))
     prints = stage(with_fingerprints(texts, shingle_words), "prints")
     best = prints.groupBy("fp").agg(F.min("order").alias("order")).join(fingerprint_roots(prints), "fp")
-    kept = best.groupBy("root").agg(F.min("order").alias("order")).select("order.row_hash")
-    return rows.join(kept, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("row.*")
+    kept = best.groupBy("root").agg(F.min("order").alias("order")).select("order.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -14,7 +14,7 @@ whole corpus:
    common prefixes of neighbouring suffixes in increasing order; it stops at
    ``length``, and suffixes still joined then start a repeated string.
 
-Rows, seeds and runs are told apart by 64-bit hashes.
+Seeds and runs are told apart by 64-bit hashes, and a run is known by both together.
 """
 
 from __future__ import annotations
@@ -32,8 +32,12 @@ from gapmart.sources.tables import stage
 
 SEED = 64
 _BLOCK = 1 << 15
-#: Bytes of run texts that one transform covers; an anchor with more is split by string.
-TRANSFORM_BYTES = 1 << 21
+#: Bytes of run texts from which a transform takes no further anchor.
+TRANSFORM_BYTES = 1 << 18
+#: An anchor with more bytes of run texts is split by string.
+CROWD_BYTES = 1 << 21
+#: A task hands its runs on when it has so many.
+_RUNS_AT_ONCE = 1 << 16
 #: ``place`` packs a run's start, its number of strings and the seed's distance from the start.
 _RUNS = "row_id long, place long, anchor long, digest long"
 _FIELD = 12
@@ -79,10 +83,13 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def corpus_runs(texts: DataFrame, length: int) -> DataFrame:
     """The runs of all ``texts`` (``row_id``, ``text``)."""
+    def run_batch(rows: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)], ["row_id", "place", "anchor", "digest"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for row_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = (value.as_py() or "").encode()
                 for start, count, seed, anchor in text_runs(np.frombuffer(text, np.uint8), length):
@@ -91,9 +98,12 @@ def corpus_runs(texts: DataFrame, length: int) -> DataFrame:
                                       np.uint64).view(np.int64)
                     place = start << 2 * _FIELD | count << _FIELD | seed
                     rows.append(np.stack([np.full(len(start), row_id), place, anchor, digest]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)],
-                                                 ["row_id", "place", "anchor", "digest"])
+                    held += len(start)
+                    if held >= _RUNS_AT_ONCE:
+                        yield run_batch(rows)
+                        rows, held = [], 0
+        if rows:
+            yield run_batch(rows)
 
     return texts.mapInArrow(cut, _RUNS)
 
@@ -266,7 +276,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     mixed = shared.where("mixed")
     kinds = stage(mixed.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "place")).alias("run"))
                   .select("anchor", "digest", "n", "run.*"), "run-kinds")
-    crowd = kinds.groupBy("anchor").agg((F.count(F.lit(1)) * 2 * length > TRANSFORM_BYTES).alias("crowded"))
+    crowd = stage(kinds.groupBy("anchor").agg((F.count(F.lit(1)) * 2 * length > CROWD_BYTES).alias("crowded")), "crowds")
     contents = stage(_run_texts(texts, kinds, length).join(crowd, "anchor"), "run-texts")
     columns = ["anchor", "digest", "place", "n", "content"]
     single = _transform_anchors(contents.where("not crowded").select(*columns), length).unionByName(
@@ -282,7 +292,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _with_spans(rows: DataFrame, length: int) -> DataFrame:
     """``rows`` (``row``, ``text``) with the spans to remove."""
-    texts = rows.withColumn("row_id", F.xxhash64("row", "text"))
+    # Stored, so that a row keeps its number.
+    texts = stage(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered-texts")
     spans = repeated_spans(texts.select("row_id", "text"), length)
     return texts.join(spans, "row_id", "left").select("row", "text", "spans")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.llm.tokens import encoder, read_tokenizer, vocabulary_bytes
+from gapmart.llm.tokens import encoder, read_tokenizer, special_tokens, vocabulary_bytes
 
 _SECTIONS = "doc_id long, section long, start_char long, n_chars long, n_tokens long, doc_tokens long"
 
@@ -49,6 +49,7 @@ def section_tokens(docs: DataFrame, tokenizer_path: str, separator: str = "\n")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, vocabulary = encoder(shared.value), vocabulary_bytes(shared.value)
+        vocabulary |= {token.encode(): i for token, i in special_tokens(shared.value).items()}
         lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         lengths[list(vocabulary.values())] = [len(b) for b in vocabulary]
         for batch in batches:

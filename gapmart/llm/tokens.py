@@ -26,8 +26,13 @@ def vocabulary_bytes(tokenizer_json: str) -> dict[bytes, int]:
             for entry, i in model["model"]["vocab"].items() if entry not in special}
 
 
+def special_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Strings that the file gives an id of their own wherever they occur."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+
+
 def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids, without special tokens.
+    """A function from text to token ids; none are added at the start or end.
 
     tiktoken runs the vocabulary several times faster than the tokenizers
     library and yields the same ids.  It refuses runs of white space that exceed
@@ -35,17 +40,15 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """
     import tiktoken
 
-    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=special_tokens(tokenizer_json),
                              mergeable_ranks=vocabulary_bytes(tokenizer_json))
 
     def encode(text: str) -> np.ndarray:
         try:
-            return fast.encode_to_numpy(text)
+            return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             from tokenizers import Tokenizer
-            slow = Tokenizer.from_str(tokenizer_json)
-            slow.encode_special_tokens = True
-            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     return encode
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gapmart.llm.packing import pack_documents, plan_packs
 
-TEXTS = [None, "", "One short text.", "One short text.", "word " * 700, " " * 40, "<|endoftext|> é　ß x\n\n y",
+TEXTS = [None, "", "One short text.", "One short text.", "word " * 700, " " * 40, "<|endoftext|> é　ß x\n\n y", "a <|endoftext|> b<|endoftext|>",
          "a b c d e f g"]
 
 
@@ -52,7 +52,6 @@ def test_pieces_hold_every_token_once(spark, tokenizer_path):
                                  "doc_id long, text string, sequence_id string, length int").repartition(3)
     rows = pack_documents(docs, tokenizer_path, max_tokens=64).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     got, filled = defaultdict(list), defaultdict(list)
     for r in rows:
         assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32

@@ -48,7 +48,7 @@ def test_documents_equal_counting(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, anchor string")
     expected = dict(enumerate(_expected(texts, 200)))
     for limit in (1 << 21, 2000):  # the second sends crowded anchors another way
-        monkeypatch.setattr(suffix_dedup, "TRANSFORM_BYTES", limit)
+        monkeypatch.setattr(suffix_dedup, "CROWD_BYTES", limit)
         assert {r.doc_id: tuple(r)[1:] for r in removal_digests(docs.repartition(4)).collect()} == expected
 
 

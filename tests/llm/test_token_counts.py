@@ -18,7 +18,7 @@ def test_counts_add_up(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = [None, "", "\n", "One line\nTwo  \n\n\nthree é日本\n", "x" * 5000, "One line\nTwo  \n\n\nthree é日本\n"]
+    texts = [None, "", "\n", "One line\nTwo  \n\n\nthree é日本\n", "x" * 5000, "a <|endoftext|> b\nc", "One line\nTwo  \n\n\nthree é日本\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = section_tokens(docs, f"{folder}/byte_bpe_50k.json").collect()
     for i, text in enumerate(texts):
