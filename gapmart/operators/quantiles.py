@@ -2,14 +2,13 @@
 
 ``percentile`` keeps every distinct value of a group in one buffer, which
 fails when one group holds a large share of the rows.  ``exact_quantiles``
-selects the exact order statistics in three distributed passes:
+finds the exact order statistics in two passes over the values:
 
 1. per group, the count and a bounded-memory sketch (``percentile_approx``)
-   that brackets every wanted rank between two values;
-2. per group and quantile, how many values lie below the bracket and how
-   many inside it (a partial count, so hot groups are cheap);
-3. only the few values inside each bracket are ranked with a window, which
-   gives the exact values at ranks floor(h) and floor(h) + 1, h = (n - 1) p.
+   that brackets every wanted rank between two values, all in one row;
+2. values outside the brackets are only counted, together for each gap between
+   brackets, and values inside are counted one by one.  Running totals
+   over these few counts give the values at ranks floor(h) and floor(h) + 1, h = (n - 1) p.
 
 The result is the continuous quantile ``v[floor(h)] + (h - floor(h)) *
 (v[floor(h) + 1] - v[floor(h)])``.  If a bracket ever misses its ranks, all brackets
@@ -20,98 +19,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmart.sources.tables import stage
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], accuracy: int = 10_000,
-                    with_stats: bool = True) -> DataFrame:
-    """Exact continuous quantiles of ``value`` per group, NULLs ignored.
+                    names: Sequence[str], accuracy: int = 10_000, keep_empty: bool = False) -> DataFrame:
+    """Exact continuous quantiles of ``value`` per group.
 
-    Returns one row per group with at least one non-NULL value: the keys,
-    then (with ``with_stats``) ``n``, ``min``, ``max`` and ``mean``, then one
-    column per name in ``names``.
+    Returns one row per group: the keys, ``n_rows``, ``n``, ``min``, ``max`` and ``mean``,
+    then one column per name in ``names``.  All but ``n_rows`` leave NULL values out.
+    A group without any other value is left out, or with ``keep_empty`` has NULL quantiles.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    # Every pass reads the same narrow projection, so it is computed once and
-    # staged as Parquet instead of re-running the input plan per pass.
-    vals = stage(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")),
-                 "quantile-values")
-
-    margin, missed = 4.0 / accuracy, True
-    while missed:
-        stats, brackets = _brackets(vals, keys, probs, accuracy, margin)
-        missed = not brackets.where(_MISSED).isEmpty()
+    # Both passes read the same narrow projection, so it is computed once.
+    vals = stage(df.select(*keys, F.col(value).cast("double").alias("_v")), "quantile-values")
+    margin = 4.0 / accuracy
+    while True:
+        found = stage(_ranked(vals, list(keys), [float(p) for p in probs], names, accuracy, margin), "quantiles")
+        missed = [F.col(name).isNull() for name in names]
+        if found.where((F.col("n") > 0) & F.greatest(*missed, F.lit(False))).isEmpty():
+            return found if keep_empty else found.where("n > 0")
         margin *= 4
-    wide = _select_ranks(vals, brackets, keys, names)
-    if not with_stats:
-        return wide
-    head = stats.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"),
-                        F.col("_max").alias("max"), F.col("_mean").alias("mean"))
-    return head.join(wide, on=keys, how="left")
 
 
-def _interpolate(v0, v1, h, k0):
-    return v0 + (h - k0.cast("double")) * (v1 - v0)
-
-
-#: A bracket whose values leave out a rank that the quantile needs.  A group with a
-#: null key joins no values, so nothing is inside its bracket.
-_MISSED = "_inside > 0 and (_below > _k0 or _below + _inside <= _k1)"
-
-
-def _brackets(vals: DataFrame, keys: list[str], probs: list[float], accuracy: int,
-              margin: float) -> tuple[DataFrame, DataFrame]:
-    """Statistics per group, and per group and quantile two values around its ranks
-    with the number of values below and between them."""
-    m = len(probs)
+def _ranked(vals: DataFrame, keys: list[str], probs: list[float], names: Sequence[str], accuracy: int, margin: float) -> DataFrame:
     around = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    stats = stage(vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.avg("_v").alias("_mean"), F.percentile_approx("_v", around, accuracy).alias("_b")), "group-stats")
-    per_q = stats.select(*keys, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_p"), F.col("_b")[i].alias("_lo"), F.col("_b")[m + i].alias("_hi"))
-        for i, p in enumerate(probs)])).alias("_q")).select(*keys, "_n", "_q.*")
-    per_q = (per_q.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p"))
-             .withColumn("_k0", F.floor("_h").cast("long"))
-             .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1)))
-    return stats, stage(_count_bracket(vals, per_q, keys), "brackets")
-
-
-def _select_ranks(vals: DataFrame, brackets: DataFrame, keys: list[str], names: Sequence[str]) -> DataFrame:
-    """The quantiles from the values inside the brackets; no group is gathered."""
-    inside = vals.join(brackets.select(*keys, "_i", "_lo", "_hi"), on=keys, how="inner").where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    # Equal values collapse into one row with a count, so ties never make a
-    # large window partition; ranks come from running counts.
-    distinct_inside = inside.groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(*keys, "_i").orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (distinct_inside.join(brackets.select(*keys, "_i", "_h", "_k0", "_k1", "_below"),
-                                   on=[*keys, "_i"], how="inner")
-              .withColumn("_last", F.col("_below") + F.sum("_c").over(w) - 1)
-              .withColumn("_first", F.col("_last") - F.col("_c") + 1))
-    covers0 = (F.col("_first") <= F.col("_k0")) & (F.col("_k0") <= F.col("_last"))
-    covers1 = (F.col("_first") <= F.col("_k1")) & (F.col("_k1") <= F.col("_last"))
-    per_value = ranked.where(covers0 | covers1).groupBy(*keys, "_i", "_h", "_k0").agg(
-        F.max(F.when(covers0, F.col("_v"))).alias("_v0"),
-        F.max(F.when(covers1, F.col("_v"))).alias("_v1"))
-    per_value = per_value.withColumn(
-        "_qv", _interpolate(F.col("_v0"), F.col("_v1"), F.col("_h"), F.col("_k0")))
-    return per_value.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_qv"))).alias(name) for i, name in enumerate(names)])
-
-
-def _count_bracket(vals: DataFrame, per_q: DataFrame, keys: list[str]) -> DataFrame:
-    joined = vals.join(per_q.select(*keys, "_i", "_lo", "_hi"), on=keys, how="inner")
-    counts = joined.groupBy(*keys, "_i").agg(
-        F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"),
-        F.count(F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), F.lit(1))).alias("_inside"))
-    return per_q.join(counts, on=[*keys, "_i"], how="left").na.fill(0, ["_below", "_inside"])
+    brackets = vals.groupBy(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)]).agg(
+        F.count("_v").alias("_n"), F.percentile_approx("_v", around, accuracy).alias("_b"))
+    same_group = F.lit(True)
+    for i, k in enumerate(keys):
+        same_group = same_group & F.col(k).eqNullSafe(F.col(f"_g{i}"))
+
+    v, m = F.col("_v"), len(probs)
+    inside, above = F.lit(False), F.lit(0)
+    for i in range(m):
+        inside = inside | v.between(F.col("_b")[i], F.col("_b")[m + i])
+        above = above + (v > F.col("_b")[m + i]).cast("int")
+    # One row per bracketed value and per gap: equal values and hot groups stay small.
+    counts = vals.join(brackets, same_group).groupBy(*keys, "_n", F.when(inside, v).alias("_at"), F.when(~inside, above).alias("_gap")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.sum("_v").alias("_sum"))
+    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_min")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.sum("_c").over(order) - 1
+    ranked = counts.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when(F.col("_at").isNotNull() & rank.between(F.col("_first"), F.col("_last")), F.col("_at")))
+
+    def quantile(p: float) -> Column:
+        h = (F.col("_n") - 1).cast("double") * p
+        low = F.floor(h)
+        v0, v1 = at_rank(low), at_rank(F.least(low + 1, F.col("_n") - 1))
+        return v0 + F.max(h - low) * (v1 - v0)
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("_c").alias("n_rows"), F.max("_n").alias("n"), F.min("_min").alias("min"), F.max("_max").alias("max"),
+        F.try_divide(F.sum("_sum"), F.max("_n")).alias("mean"), *[quantile(p).alias(name) for p, name in zip(probs, names, strict=True)])
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

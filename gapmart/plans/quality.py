@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import COMPLETE, NO_DATA, PARTIAL, SEVERELY, TIERS, count_if
@@ -53,6 +53,31 @@ def _stack(agg_row: DataFrame, labels: Sequence[str], label_col: str, count_col:
 
 # The eleven declared tests ----------------------------------------------------
 
+#: Names of the tests that :func:`mart_row_tests` gives.
+MART_ROW_TESTS = ("mart_school_code_not_null", "mart_subject_not_null", "mart_subject_accepted", "mart_flag_not_null",
+                  "mart_flag_accepted", "mart_rate_range", "mart_rate_null_iff_no_data")
+
+
+def mart_row_tests() -> list[Column]:
+    """The declared tests that look at one mart row at a time, as aggregates named for the test.
+
+    Bad labels are counted as a set, which the mart's few derived labels keep small.
+    """
+    rate, flag, subject = F.col("pct_proficient"), F.col("suppression_flag"), F.col("subject")
+
+    def others(label: Column, allowed: Sequence[str]) -> Column:
+        return F.size(F.collect_set(F.when(~label.isin(*allowed), label))).cast("long")
+
+    return [
+        count_if(F.col("school_code").isNull()).alias("mart_school_code_not_null"),
+        count_if(subject.isNull()).alias("mart_subject_not_null"),
+        others(subject, MART_SUBJECTS).alias("mart_subject_accepted"),
+        count_if(flag.isNull()).alias("mart_flag_not_null"),
+        others(flag, TIERS).alias("mart_flag_accepted"),
+        count_if(rate.isNotNull() & ~rate.between(0.0, 100.0)).alias("mart_rate_range"),
+        count_if(rate.isNull() != F.coalesce(flag == F.lit(NO_DATA), F.lit(False))).alias("mart_rate_null_iff_no_data")]
+
+
 def run_declared_tests(stg_enrollment: DataFrame, cells: DataFrame, mart: DataFrame) -> DataFrame:
     """Failures per declared test on the staged roster, the cells and the mart.
 
@@ -62,9 +87,14 @@ def run_declared_tests(stg_enrollment: DataFrame, cells: DataFrame, mart: DataFr
     NULL rate and the No Data tier disagree.  Every key includes the year.
 
     One grouped pass per layer gives its grain test (and the roster's NULL
-    count), and one global pass gives the mart's row tests; distinct counts
-    of bad labels are partial distinct aggregates.
+    count), and one global pass gives the mart's row tests.
     """
+    return _verdicts(key_tests(stg_enrollment, cells, mart).unionByName(
+        _stack(mart.groupBy().agg(*mart_row_tests()), MART_ROW_TESTS, "test_name", "failures")), "test_name", "failures")
+
+
+def key_tests(stg_enrollment: DataFrame, cells: DataFrame, mart: DataFrame) -> DataFrame:
+    """(``test_name``, ``failures``) of the declared tests that need the rows of a key together."""
     def grain(df, cols):
         per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         keyed = None
@@ -81,29 +111,9 @@ def run_declared_tests(stg_enrollment: DataFrame, cells: DataFrame, mart: DataFr
     cell = cell_keys.groupBy().agg(cell_repeats.alias("cells_grain_unique"))
     mart_keys, mart_repeats = grain(mart, ["school_year", "school_code", "subject"])
     mart_grain = mart_keys.groupBy().agg(mart_repeats.alias("mart_grain_unique"))
-    rate, flag, subject = F.col("pct_proficient"), F.col("suppression_flag"), F.col("subject")
-    mart_rows = mart.groupBy().agg(
-        count_if(F.col("school_code").isNull()).alias("mart_school_code_not_null"),
-        count_if(subject.isNull()).alias("mart_subject_not_null"),
-        F.count_distinct(F.when(~subject.isin(*MART_SUBJECTS), subject)).alias("mart_subject_accepted"),
-        count_if(flag.isNull()).alias("mart_flag_not_null"),
-        F.count_distinct(F.when(~flag.isin(*TIERS), flag)).alias("mart_flag_accepted"),
-        count_if(rate.isNotNull() & ~rate.between(0.0, 100.0)).alias("mart_rate_range"),
-        count_if(rate.isNull() != F.coalesce(flag == F.lit(NO_DATA), F.lit(False)))
-        .alias("mart_rate_null_iff_no_data"))
-    parts = [
-        _stack(stg, ["stg_school_code_not_null", "stg_school_code_unique"], "test_name", "failures"),
-        _stack(cell, ["cells_grain_unique"], "test_name", "failures"),
-        _stack(mart_rows, ["mart_school_code_not_null", "mart_subject_not_null", "mart_subject_accepted",
-                           "mart_flag_not_null", "mart_flag_accepted", "mart_rate_range"],
-               "test_name", "failures"),
-        _stack(mart_grain, ["mart_grain_unique"], "test_name", "failures"),
-        _stack(mart_rows, ["mart_rate_null_iff_no_data"], "test_name", "failures"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _verdicts(out, "test_name", "failures")
+    return (_stack(stg, ["stg_school_code_not_null", "stg_school_code_unique"], "test_name", "failures")
+            .unionByName(_stack(cell, ["cells_grain_unique"], "test_name", "failures"))
+            .unionByName(_stack(mart_grain, ["mart_grain_unique"], "test_name", "failures")))
 
 
 # Named checks of the mart -----------------------------------------------------

@@ -134,14 +134,10 @@ def suppression_by_size(mart: DataFrame, subject: str = "ELA") -> DataFrame:
 
 def tier_comparison(mart: DataFrame) -> DataFrame:
     """Exact median and mean rate of Complete against Partial schools."""
-    both = stage(mart.where(F.col("suppression_flag").isin(COMPLETE, PARTIAL)).select(
-        "school_year", "subject", "suppression_flag", "pct_proficient"), "tier-comparison")
-    q = exact_quantiles(both, ["school_year", "subject", "suppression_flag"], "pct_proficient",
-                        [0.5], ["median"]).drop("n")
-    counts = both.groupBy("school_year", "subject", "suppression_flag").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.join(q, on=["school_year", "subject", "suppression_flag"], how="left")
-    return out.select(
-        "school_year", "subject", "suppression_flag", "n",
+    both = mart.where(F.col("suppression_flag").isin(COMPLETE, PARTIAL))
+    q = exact_quantiles(both, ["school_year", "subject", "suppression_flag"], "pct_proficient", [0.5], ["median"], keep_empty=True)
+    return q.select(
+        "school_year", "subject", "suppression_flag", F.col("n_rows").alias("n"),
         round_half_away("median", 1).alias("median_pp"),
         round_half_away("mean", 1).alias("mean_pp"))
 
@@ -157,9 +153,7 @@ def example_schools(mart: DataFrame, subject: str = "ELA", k: int = 3,
     of_subject = stage(mart.where(F.col("subject") == F.lit(subject)).select(
         "school_year", "school_code", "school_name", "district_name", "pct_proficient",
         "enrollment_in_universe", "suppression_flag"), "example-schools")
-    medians = exact_quantiles(of_subject, ["school_year"], "pct_proficient", [0.5], ["_median"],
-                              with_stats=False)
-    medians = stage(medians, "per-group")
+    medians = exact_quantiles(of_subject, ["school_year"], "pct_proficient", [0.5], ["_median"]).select("school_year", "_median")
     candidates = of_subject.where(
         (F.col("suppression_flag") == F.lit(COMPLETE))
         & (F.col("enrollment_in_universe") > F.lit(min_size))

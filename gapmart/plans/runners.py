@@ -232,7 +232,11 @@ def spot_check_school(spark: SparkSession, data_dir: str, school_year: str | Non
 
 
 def verify_smoke_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.verify_smoke_checks(_with_staged_mart(spark, data_dir))
+    """The smoke checks; with an input table missing, the layers made from it count as missing."""
+    found = _found_layers(spark, data_dir)
+    if len(found) == len(audit.LAYER_ORDER):
+        found = _with_staged_mart(spark, data_dir)
+    return jobs.verify_smoke_checks(found)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,11 +247,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every layer; a layer whose input table is missing is not present."""
+    return audit.layer_counts(_found_layers(spark, data_dir))
+
+
+def _found_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The layers whose input tables exist."""
     inputs = TableStore(spark, data_dir)
     found = {t for t in ("assessments", "enrollment") if inputs.exists(f"{t}.parquet")}
     lay = layers(spark, data_dir) if len(found) == 2 else build_layers(
         *[load_tables(spark, data_dir)[t] if t in found else None for t in ("assessments", "enrollment")])
-    return audit.layer_counts({name: lay[name] for name in audit.LAYER_ORDER if audit.LAYER_INPUTS[name] <= found})
+    return {name: lay[name] for name in audit.LAYER_ORDER if audit.LAYER_INPUTS[name] <= found}
 
 
 def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@
 Tables live under one root folder (a shared file system or object store on a
 cluster).  Writes go through Spark's file committer:
 
-* ``replace_table`` overwrites a whole table;
+* ``replace_table`` stores a whole table as a new version in a folder of its own.  An
+  empty marker file, written last, makes it the current one, so readers
+  always find a whole table, old or new;
 * ``replace_partitions`` overwrites only the partitions present in the new
   rows (dynamic partition overwrite) and leaves every other partition's
-  files untouched;
+  files of the current version untouched;
 * ``replace_partition`` replaces one named partition, even with no rows.
 
 A rerun of any write gives the same stored table, so a job that stopped
-half-way is repaired by running it again.
+half-way is repaired by running it again.  Versions that this application replaced are
+deleted when it ends; older ones stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +28,38 @@ from pyspark.sql import types as T
 from gapmart.session import drop_at_exit, fresh_path
 
 
+_VERSIONS, _READY = ".versions", ".ready"
+
+
 class TableStore:
     """Named Parquet tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}  # the last version of each table that this store wrote
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the current version of a table, or of ``table/partition`` in it."""
+        table, _, partition = name.partition("/")
+        versions = self._versions(table)
+        folder = f"{self.root}/{table}{_VERSIONS}/{versions[-1]}" if versions else f"{self.root}/{table}"
+        return f"{folder}/{partition}" if partition else folder
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder is there; a damaged table is one that exists."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        system, path = self._file(self.path(name))
+        return system.exists(path)
+
+    def _file(self, path: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _versions(self, table: str) -> list[str]:
+        """The complete versions of a table, oldest first."""
+        system, folder = self._file(f"{self.root}/{table}{_VERSIONS}")
+        names = [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
+        return sorted(name.removesuffix(_READY) for name in names if name.endswith(_READY))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -47,11 +69,19 @@ class TableStore:
 
     def replace_table(self, df: DataFrame, name: str,
                       partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as the whole table, replacing any earlier version."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Store ``df`` as the whole table, replacing any earlier version.  A write that
+        fails leaves the table as it was."""
+        versions = self._versions(name)
+        number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{name}{_VERSIONS}"
+        df.write.parquet(f"{folder}/{version}", partitionBy=list(partition_by) or None)
+        system, marker = self._file(f"{folder}/{version}{_READY}")
+        system.create(marker, False).close()
+        if replaced := self._written.get(name):
+            drop_at_exit(self.spark, f"{folder}/{replaced}{_READY}")
+            drop_at_exit(self.spark, f"{folder}/{replaced}")
+        self._written[name] = version
         return self.read(name)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from gapmart.plans import jobs
+from gapmart.plans import jobs, runners
 from gapmart.plans.schema import ENROLLMENT
 from gapmart.sources.csv import read_csv, read_results_csv
 from gapmart.sources.tables import TableStore
@@ -119,7 +119,7 @@ def test_rebuild_year_replaces_only_that_year(spark, scratch):
     e2 = e.unionByName(other)
     store = TableStore(spark, os.path.join(scratch, "store"))
     jobs.build_proficiency_mart(store, a, e2)
-    other_dir = os.path.join(scratch, "store", "school_subject_proficiency", "school_year=2023-24")
+    other_dir = store.path("school_subject_proficiency/school_year=2023-24")
     before = {f: os.path.getmtime(os.path.join(other_dir, f)) for f in os.listdir(other_dir)}
     rebuilt = jobs.rebuild_school_year(store, a, e2, fixtures.YEAR)
     assert sorted(tuple(r) for r in rebuilt.collect()) == sorted(fixtures.EXPECTED_MART)
@@ -143,6 +143,34 @@ def test_build_twice_leaves_one_mart(spark, scratch):
     assert spark.sql("SELECT count(*) FROM int_school_subject_grade").first()[0] == 18
 
 
+def test_a_failed_write_leaves_the_whole_old_table(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.replace_table(spark.range(5), "numbers")
+    reader = store.read("numbers")
+    some_fail = spark.range(0, 100, 1, 10).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_table(some_fail, "numbers")
+    assert store.read("numbers").count() == 5
+    assert store.replace_table(spark.range(7), "numbers").count() == 7
+    assert reader.count() == 5 and TableStore(spark, store.root).read("numbers").count() == 7
+
+
+def test_registered_build_reports_the_declared_tests(spark, data_root):
+    mart = runners.build_proficiency_mart(spark, f"{data_root}/sf0.001")
+    found = {r["test_name"]: (r["failures"], r["passed"]) for r in spark.table(jobs.TESTS_VIEW).collect()}
+    expected = {r["test_name"]: (r["failures"], r["passed"]) for r in runners.run_declared_tests(spark, f"{data_root}/sf0.001").collect()}
+    assert len(found) == 11 and found == expected
+    assert found["mart_school_code_not_null"][0] == mart.where("school_code is null").count()
+
+
+def test_smoke_checks_report_a_missing_table(spark, scratch):
+    a, _ = fixtures.tables(spark)
+    a.write.parquet(os.path.join(scratch, "assessments.parquet"))
+    found = {r["label"]: r["passed"] for r in runners.verify_smoke_checks(spark, scratch).collect()}
+    assert len(found) == 20 and {label for label, passed in found.items() if passed} == {
+        "layer_counts.present: raw_assessments", "layer_counts.present: stg_assessments"}
+
+
 def test_merging_releases_one_at_a_time_equals_one_pass(spark, data_root, scratch):
     from gapmart.plans.releases import latest_published_results
     a = spark.read.parquet(f"{data_root}/odd/assessments.parquet")
