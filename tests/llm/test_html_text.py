@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from gapmart.llm.html_text import extract_pages, main_text
 
 PROSE = "A long sentence of plain prose tells what the page is about, without a single link or tag in it."
@@ -35,6 +39,41 @@ def test_unclosed_notice_ends_with_the_next_block():
     assert main_text(f"<body>{body}</body>") == f"{PROSE} Point"
 
 
+ARTICLE = f"<article><h1>Heading</h1><p>{PROSE}</p><p>{PROSE}</p></article>"
+MENU = "<nav><a href='/'>Home</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id='aspnetForm'>{MENU}{ARTICLE}<footer>Site</footer></form>",
+    f"<div class='no-sidebar search'>{MENU}{ARTICLE}</div>",
+    f"{MENU}<aside><p>Elsewhere</p>{ARTICLE}<footer>Site</footer>",
+    f"{ARTICLE}<article><p><a href='/x'>{PROSE} And more of it, {PROSE}</a></p></article>",
+    f"{ARTICLE}<section id='comments'><article><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></article></section>"])
+def test_surroundings_do_not_hide_the_article(page):
+    assert main_text(f"<body>{page}</body>") == f"Heading {PROSE} {PROSE}"
+
+
+def test_a_short_article_wins_over_a_teaser():
+    assert main_text(f"<article><h1>News</h1><p>Open today.</p></article><article><a href='/x'>Next story here</a></article>") == "News Open today."
+
+
+def test_prose_with_the_name_of_something_else_stays():
+    parts = f"<p class='social'>{PROSE}</p><div class='related-work'><h2>Related work</h2><p>{PROSE}</p></div><div class='share'><a>Mail</a> <a>Post</a></div>"
+    assert main_text(f"<article><h1>Heading</h1><p>{PROSE}</p>{parts}</article>") == f"Heading {PROSE} {PROSE} Related work {PROSE}"
+
+
+def test_generated_pages():
+    rnd = random.Random(3)
+    sides = [MENU, f"<aside>{PROSE}</aside>", "<div class='ad'>Buy now</div>", f"<div class='cookie-notice'>{PROSE}</div>", "<footer>Site</footer>",
+             "<form><label>Name</label><input></form>", "<div class='share'><a>Mail</a> <a>Post</a></div>", "<script>var a = '<p>'</script>"]
+    for _ in range(200):
+        texts = [f"Heading {rnd.random()}", *[f"{PROSE} {i}" if rnd.random() < 0.8 else "Short." for i in range(rnd.randint(4, 12))]]
+        story = "".join(f"<p>{t}</p>" + (rnd.choice(sides[2:3] + sides[6:]) if rnd.random() < 0.2 else "") for t in texts[1:])
+        wrap = rnd.choice(["<article>%s</article>", "<main>%s</main>", "<div>%s</div>", "<form id='page'><article>%s</article></form>"])
+        around = [" ".join(rnd.sample(sides, rnd.randint(0, 3))) for _ in range(2)]
+        assert main_text(f"<body>{around[0]}{wrap % f'<h1>{texts[0]}</h1>{story}'}{around[1]}</body>") == " ".join(texts)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "no markup at all"), (4, "u", "<p>unclosed <b>text"), (4, "u", "<p>unclosed <b>text"),
             (5, "u", "<article>" + "<p>word</p>" * 30_000), (6, "u", "<<>&#xD800;</div></p>"), (None, "u", "<nav>x</nav>")]
