@@ -182,13 +182,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest ``doc_id``,
-    with all columns of ``docs`` unchanged."""
+    with all columns of ``docs`` unchanged.  Rows that are equal throughout count once."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    # Stored, so that a row keeps its number.
-    rows = stage(docs.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-docs")
-    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    # Spark does not hash maps, so they are written out.
+    hashed = [F.to_json(c) if "map<" in f.dataType.simpleString() else c for c, f in zip(columns, docs.schema, strict=True)]
+    key = F.struct(F.xxhash64(*hashed).alias("h1"), F.xxhash64(F.lit(2), *hashed).alias("h2"))
+    rows = docs.select(F.struct(*columns).alias("row"), key.alias("key"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "key")
     texts = rows.select(order.alias("order"), F.col("row.text").cast("string").alias("text"))
     prints = stage(with_fingerprints(texts, shingle_words), "prints")
     best = prints.groupBy("fp").agg(F.min("order").alias("order")).join(fingerprint_roots(prints), "fp")
-    kept = best.groupBy("root").agg(F.min("order").alias("order")).select("order.number")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    kept = best.groupBy("root").agg(F.min("order").alias("order")).select("order.key")
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

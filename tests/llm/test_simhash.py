@@ -71,6 +71,11 @@ def test_other_columns_may_have_any_name(spark):
     assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "One text.", 5, "a")]
 
 
+def test_a_map_column_is_kept(spark):
+    docs = spark.createDataFrame([(1, "One text.", {"a": 1}), (2, "One text.", {"a": 2})], "doc_id long, text string, extra map<string,int>")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "One text.", {"a": 1})]
+
+
 def test_documents(spark):
     long_text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, long_text, 1), (3, long_text + " end", 1), (3, long_text + " end", 1), (9, "Another text altogether.", 2),
