@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.plans import audit, comparisons, curation, extensions, jobs, quality, releases, reports
+from gapmart.plans import audit, comparisons, curation, extensions, investigations, jobs, publication, quality, releases, reports
 from gapmart.plans.models import build_layers
 from gapmart.plans.models import enrollment_long as _enrollment_long
 from gapmart.plans.models import relevant_assessments as _relevant
@@ -389,6 +389,31 @@ def repair_roster_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.repair_roster_keys(t["enrollment"], t["assessments"])
 
 
+def cohort_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.cohort_growth(curation.curated_results(load_tables(spark, data_dir)["assessments"]))
+
+
+def expected_school_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.expected_school_rates(_mart(spark, data_dir), load_tables(spark, data_dir)["subgroup_enrollment"])
+
+
+# Investigations ---------------------------------------------------------------
+
+def disclosure_risk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return investigations.disclosure_risk_audit(t["assessments"], t["enrollment"], t["subgroup_enrollment"])
+
+
+def missing_result_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return investigations.missing_result_causes(t["assessments"], t["enrollment"], repair_roster_keys(spark, data_dir))
+
+
+def release_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return investigations.release_impact_report(t["assessments"], t["enrollment"])
+
+
 # Jobs that store tables ------------------------------------------------------
 
 def _store(spark: SparkSession, label: str, data_dir: str) -> TableStore:
@@ -420,3 +445,13 @@ def latest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the clean results and the quarantined rows of the results table."""
     return curation.curate_result_feed(_store(spark, "curated", data_dir), load_tables(spark, data_dir)["assessments"])
+
+
+def publish_clean_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs the inputs, builds the mart and publishes it if its tests pass; a missing table
+    is a failed check.  Returns the published mart, or fails where none ever was."""
+    tables, inputs = load_tables(spark, data_dir), TableStore(spark, data_dir)
+    found = {name: tables[name] if inputs.exists(f"{name}.parquet") else None for name in ("assessments", "enrollment")}
+    store = _store(spark, "clean-mart", data_dir)
+    publication.publish_clean_mart(store, **found)
+    return publication.published_mart(store)

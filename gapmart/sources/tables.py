@@ -19,7 +19,7 @@ deleted when it ends; older ones stay until their owner removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,14 +68,19 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def replace_table(self, df: DataFrame, name: str,
-                      partition_by: Sequence[str] = ()) -> DataFrame:
+                      partition_by: Sequence[str] = (),
+                      accept: Callable[[DataFrame], bool] | None = None) -> DataFrame | None:
         """Store ``df`` as the whole table, replacing any earlier version.  A write that
-        fails leaves the table as it was."""
+        fails leaves the table as it was.  So does one whose stored rows ``accept``
+        turns down; the result is None then."""
         versions = self._versions(name)
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}{_VERSIONS}"
         df.write.parquet(f"{folder}/{version}", partitionBy=list(partition_by) or None)
+        if accept and not accept(self.spark.read.parquet(f"{folder}/{version}")):
+            drop_at_exit(self.spark, f"{folder}/{version}")
+            return None
         system, marker = self._file(f"{folder}/{version}{_READY}")
         system.create(marker, False).close()
         if replaced := self._written.get(name):

@@ -21,12 +21,16 @@ def read(folder, table):
 
 
 class Model:
-    def __init__(self, folder):
+    """The mart over the tables of a folder, or over the given rows of either."""
+
+    def __init__(self, folder=None, roster=None, results=None):
+        roster = read(folder, "enrollment") if roster is None else roster
+        results = read(folder, "assessments") if results is None else results
         self.roster = [(r["school_year"], school_key(r["district_code"], r["school_code"]), g, r[f"gr_{g}"])
-                       for r in read(folder, "enrollment") if r["school_code"] is not None
+                       for r in roster if r["school_code"] is not None
                        for g in SERVED if (r[f"gr_{g}"] or 0) > 0]
         observed = defaultdict(list)
-        for r in read(folder, "assessments"):
+        for r in results:
             if (r["education_agency_type"] == "School" and r["report_subgroup"] == "All"
                     and r["indicator_subtype"] in SUBJECTS and r["grade_level"] in SERVED):
                 whole = r["advanced"] is not None and r["proficient"] is not None
