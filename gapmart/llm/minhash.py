@@ -4,8 +4,8 @@ Equal texts are collapsed first.  One hash of each shingle serves a whole MinHas
 signature: its leading bits choose one of ``BINS`` bins, each bin keeps its
 smallest hash, and an empty bin borrows from a bin drawn at random for it
 (optimal densification).  Texts with an equal band of ``ROWS`` bins share a bucket.
-In a bucket only one text, its centre, is compared with the others, on their whole sets
-of shingles, so a family of copies costs one comparison each.  Texts that
+Each bucket has one text as its centre.  The others are compared with the centre of most
+of their buckets, on whole sets of shingles, so a family of copies costs one comparison each.  Texts that
 buckets connect but that are not linked then, are compared with their whole family, in blocks of
 bounded size; so a link between two texts that both differ from the centre is found, too.
 """
@@ -113,8 +113,8 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                                                F.expr("cast(array() as array<long>)").alias("buckets")).schema)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose whole texts are alike."""
+def _star_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of texts with their centre.  ``texts`` has ``node``, ``text``, its ``centre``, if any, and whether it ``is_centre``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, np.empty(0, np.uint64)
         for batch in batches:
@@ -125,9 +125,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
                 keep.append(alike(own, shingles(other.as_py(), words), percent))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    whole = with_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    return whole.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    centres = texts.where("is_centre").select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    others = texts.where("centre is not null").select(F.col("centre").alias("a"), F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return others.join(centres, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _links_to(held: list[tuple[int, int, np.ndarray]], rows: Iterator[tuple[int, int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
@@ -209,18 +209,25 @@ def _linked(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     centres = rows.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("c"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Stored, so that the join has a shuffle of its own, which can split the texts of a frequent bucket.
     centres = stage(centres.select("bucket", F.col("c.node").alias("a"), F.col("c.n_shingles").alias("n_a")), "centres")
-    stars = stage(rows.join(centres, "bucket").where("node <> a").select("a", F.col("node").alias("b"), "n_a", F.col("n_shingles").alias("n_b")).distinct(), "stars")
+    stars = stage(rows.join(centres, "bucket").where("node <> a").groupBy("a", F.col("node").alias("b"), "n_a", F.col("n_shingles").alias("n_b"))
+                  .agg(F.count(F.lit(1)).alias("shared")), "stars")
     families = stage(component_roots(stars.select("a", "b")), "candidate-families")
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct()).distinct()
-    wanted = stage(families.withColumnRenamed("root", "family").join(nodes.drop("buckets"), "node"), "candidates")
+    # Each text is compared with one centre, that of most of its buckets, so whole texts are moved once.
+    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    nearest = stage(stars.where(close).groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("centre")), "nearest-centres")
+    wanted = families.withColumnRenamed("root", "family").join(nodes.drop("buckets"), "node").join(nearest, "node", "left")
+    chosen = nearest.select(F.col("centre").alias("node"), F.lit(True).alias("is_centre")).distinct()
+    wanted = stage(wanted.join(chosen, "node", "left"), "candidates")
     same_row = docs["doc_id"].eqNullSafe(wanted["least"]) & (docs["t1"] == wanted["t1"]) & (docs["t2"] == wanted["t2"])
-    texts = stage(docs.join(wanted, same_row).select("node", "text").dropDuplicates(["node"]), "texts")
+    found = docs.join(wanted, same_row).select("node", "centre", "is_centre", "copies", "text")
+    # Only a text that several rows have can come more than once.
+    texts = stage(found.where("copies = 1").unionByName(found.where("copies > 1").dropDuplicates(["node"])).drop("copies"), "texts")
 
-    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    links = stage(_confirmed(stars.where(close).select("a", "b"), texts, words, percent), "star-links")
+    links = stage(_star_links(texts, words, percent), "star-links")
     groups = component_roots(links).withColumnRenamed("root", "group")
     members = stage(wanted.join(groups, "node", "left").select("node", "n_shingles", "family", F.coalesce("group", "node").alias("group")), "members")
-    return component_roots(links.unionByName(_links_of_others(members, texts, words, percent)))
+    return component_roots(links.unionByName(_links_of_others(members, texts.select("node", "text"), words, percent)))
 
 
 def shingle_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -236,7 +243,7 @@ def shingle_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 8
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = stage(_sketches(docs, shingle_words), "sketches")
     nodes = stage(rows.where("n_shingles > 0").groupBy(*_TEXT).agg(
-        F.min("doc_id").alias("least"), F.max("n_shingles").alias("n_shingles"), F.max("buckets").alias("buckets"))
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
     roots = stage(_linked(nodes, docs, shingle_words, percent), "roots")
     named = nodes.select(*_TEXT, "node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
