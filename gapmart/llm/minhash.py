@@ -33,6 +33,8 @@ _SLICE = 1 << 20
 #: For each bin the order in which it looks for one that is not empty.
 _PROBES = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
 _TEXT = ["t1", "t2"]
+#: Bits that mark wanted texts by their hash; as a table for a broadcast they take 8 MB at most.
+_MARKS = 1 << 26
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -203,6 +205,20 @@ def _links_of_others(members: DataFrame, texts: DataFrame, words: int, percent:
     return pairs.repartition(*task).sortWithinPartitions(*task, "side").mapInArrow(compare, "a long, b long")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose text is not in ``wanted``, found without moving any text.
+
+    Both have ``t1``, a hash of the text, which sets one of ``_MARKS`` bits.  The more texts are
+    wanted, the more others pass as well, so an exact join has to follow.
+    """
+    slot = F.pmod(F.col("t1"), F.lit(_MARKS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    rows = docs.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "part")
+    return rows.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _linked(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(``node``, ``root``) of texts that are linked with another."""
     rows = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
@@ -219,6 +235,7 @@ def _linked(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     wanted = families.withColumnRenamed("root", "family").join(nodes.drop("buckets"), "node").join(nearest, "node", "left")
     chosen = nearest.select(F.col("centre").alias("node"), F.lit(True).alias("is_centre")).distinct()
     wanted = stage(wanted.join(chosen, "node", "left"), "candidates")
+    docs = _marked(docs, wanted)
     same_row = docs["doc_id"].eqNullSafe(wanted["least"]) & (docs["t1"] == wanted["t1"]) & (docs["t2"] == wanted["t2"])
     found = docs.join(wanted, same_row).select("node", "centre", "is_centre", "copies", "text")
     # Only a text that several rows have can come more than once.

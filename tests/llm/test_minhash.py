@@ -71,3 +71,11 @@ def test_null_ids_and_empty_table(spark):
     found = [tuple(r) for r in shingle_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(found, key=str) == [(4, 1, 4, True), (4, 1, 4, True), (None, 2, None, False), (None, 2, None, False)]
     assert shingle_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_wanted_texts_pass_and_most_others_do_not(spark):
+    rows = spark.range(-4000, 4000).selectExpr("xxhash64(id) as t1", "id as doc_id")
+    wanted = rows.where("doc_id % 50 = 0").select("t1")
+    passed = {r["doc_id"] for r in minhash._marked(rows, wanted).collect()}
+    assert {i for i in range(-4000, 4000) if i % 50 == 0} <= passed and len(passed) < 170
+    assert minhash._marked(rows, wanted.where("false")).count() == 0
