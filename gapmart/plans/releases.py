@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.columns import count_if, round_half_away, safe_ratio
+from gapmart.operators.repeats import mark_shared_keys
 from gapmart.plans.schema import ALL_STUDENTS, ASSESSMENTS, GRADES, SCHOOL, SUBJECT_MAP
 
 RESULT_CELL = ("school_year", "full_code", "education_agency_type", "indicator_subtype",
@@ -44,7 +45,8 @@ def amended_result_cells(assessments: DataFrame) -> DataFrame:
 def latest_published_results(assessments: DataFrame) -> DataFrame:
     """For every result cell, the distinct rows published at its latest time.
 
-    Identical copies collapse first (a partial aggregate over all columns),
+    The only row of a cell is its latest, so it stays where it is.  Among the
+    others, identical copies collapse first (a partial aggregate over all columns),
     the latest time per cell is a partial ``max``, and the distinct rows are
     semi-joined to it on cell and time.  No cell is gathered into one task
     before it is reduced, and adaptive execution splits a skewed join key.
@@ -52,12 +54,14 @@ def latest_published_results(assessments: DataFrame) -> DataFrame:
     The operation is idempotent and associative: merging releases one at a
     time in any order gives the same table as one pass over all of them.
     """
-    distinct_rows = assessments.select(*ALL_COLUMNS).distinct()
+    marked = mark_shared_keys(assessments.select(*ALL_COLUMNS), RESULT_CELL)
+    alone = marked.where(~F.col("_shared")).select(*ALL_COLUMNS)
+    distinct_rows = marked.where("_shared").select(*ALL_COLUMNS).distinct()
     latest = distinct_rows.groupBy(*RESULT_CELL).agg(F.max("published_at").alias("published_at"))
-    # One row per cell: as large as the data, so never a broadcast candidate.
+    # One row per cell: as large as the rows, so never a broadcast candidate.
     current = distinct_rows.join(latest.hint("shuffle_merge"), on=[*RESULT_CELL, "published_at"],
                                  how="left_semi")
-    return current.select(*ALL_COLUMNS)
+    return alone.unionByName(current.select(*ALL_COLUMNS))
 
 
 def release_arrival_counts(assessments: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ deleted when it ends; older ones stay until their owner removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,24 @@ from gapmart.session import drop_at_exit, fresh_path
 
 
 _VERSIONS, _READY = ".versions", ".ready"
+OPEN_PARTITIONS = 64
+
+
+@contextmanager
+def open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a task that writes a partitioned table keeps the files of its
+    first partitions open.  Without it, each task sorts its rows by partition, which
+    spills a copy of large inputs to disk."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 class TableStore:
@@ -91,8 +110,9 @@ class TableStore:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that occur in ``df``."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        with open_partitions(df.sparkSession):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).parquet(self.path(name)))
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value: str) -> None:
         """Replace the single partition ``column=value`` with ``df``'s rows.
