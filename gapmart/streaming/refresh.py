@@ -52,9 +52,13 @@ def _start(stream: DataFrame, apply_batch, checkpoint_dir: str, available_now: b
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _mart_of(store: TableStore, expected: DataFrame) -> DataFrame:
-    """The mart of the ``expected`` cells over the sums of all stored batches."""
-    stats = store.read(CELL_STATS_TABLE, _CELL_STATS).groupBy(*CELL_KEYS).agg(
+def _mart_of(store: TableStore, expected: DataFrame, years: list[str] | None = None) -> DataFrame:
+    """The mart of the ``expected`` cells over the sums of all stored batches, of some years or all."""
+    stats = store.read(CELL_STATS_TABLE, _CELL_STATS)
+    if years is not None:
+        of_years = F.col("school_year").isin(years)
+        stats, expected = stats.where(of_years), expected.where(of_years)
+    stats = stats.groupBy(*CELL_KEYS).agg(
         F.sum("_m").alias("_m"), F.sum("_u").alias("_u"), F.sum("_r").alias("_r"),
         F.max("_sn").alias("_sn"), F.max("_dn").alias("_dn"))
     return coverage_mart(expected, stats, MART_KEYS, observed_are_stats=True).select(*MART_COLUMNS)
@@ -83,8 +87,7 @@ def incremental_mart_refresh(spark: SparkSession, release_dir: str, enrollment:
         stored = store.read(CELL_STATS_TABLE, _CELL_STATS).where(F.col("batch_id") == batch_id)
         years = [r[0] for r in stored.select("school_year").distinct().collect()]  # a few labels
         if years:
-            mart = _mart_of(store, expected.where(F.col("school_year").isin(years)))
-            store.replace_partitions(mart, MART_TABLE, ["school_year"])
+            store.replace_partitions(_mart_of(store, expected, years), MART_TABLE, ["school_year"])
 
     return _start(read_release_stream(spark, release_dir, max_files_per_trigger), apply_batch, checkpoint_dir, available_now)
 

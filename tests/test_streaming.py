@@ -88,3 +88,14 @@ def test_stop_in_mid_overwrite_loses_nothing(spark, odd, scratch):
         start(store, ckpt).awaitTermination()
         got = stored(store)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_batch_derives_the_mart_from_the_sums_of_its_years(spark, odd, scratch):
+    a, e = odd
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    refresh.incremental_mart_refresh(spark, _release_files(a, os.path.join(scratch, "releases"), 2), e, store,
+                                     os.path.join(scratch, "ckpt"), 2).awaitTermination()
+    expected = refresh.expected_cells(refresh.enrollment_long(refresh.stage_enrollment(e)))
+    got = refresh._mart_of(store, expected, ["2018-19"])
+    want = build_layers(a, e)["school_subject_proficiency"].where("school_year = '2018-19'")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
