@@ -19,7 +19,8 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     (``samplingRatio`` 1.0), which turns such codes into numbers.  An empty
     field is NULL; blanks and non-ASCII text are kept as they are.  A missing
     path raises before any work runs.  ``multi_line`` allows quoted line
-    breaks but makes each file a single split, so it is off by default.
+    breaks but makes each file a single split, so it is off by default.  Files
+    named ``.gz`` are unpacked while they are read, each by one task.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("mode", mode).option("multiLine", multi_line)
