@@ -30,10 +30,12 @@ def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
 def amended_result_cells(assessments: DataFrame) -> DataFrame:
     """Cells published with more than one set of values across releases.
 
-    Rows of one version collapse before the shuffle, then the versions of each
-    cell are counted.
+    Only cells with several rows can have several versions.  Their rows of one
+    version collapse before the shuffle, then the versions of each cell are counted.
     """
-    per_version = assessments.groupBy(*RESULT_CELL, "advanced", "proficient", "indicator_value").agg(
+    values = ("advanced", "proficient", "indicator_value")
+    repeated = mark_shared_keys(assessments.select(*RESULT_CELL, *values, "published_at"), RESULT_CELL).where("_shared")
+    per_version = repeated.groupBy(*RESULT_CELL, *values).agg(
         F.count(F.lit(1)).alias("_n"), F.min("published_at").alias("_first"),
         F.max("published_at").alias("_last"))
     per_cell = per_version.groupBy(*RESULT_CELL).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gapmart.operators.repeats import mark_shared_keys
-from gapmart.plans.releases import latest_published_results
+from gapmart.plans.releases import amended_result_cells, latest_published_results
 from gapmart.plans.schema import ASSESSMENTS
 from tests import fixtures
 
@@ -27,3 +27,16 @@ def test_latest_rows_join_only_the_cells_with_several_rows(spark):
         map(str, spark.createDataFrame([*rows[1:], tuple(later)], ASSESSMENTS).collect()))
     # Rows that are alone in their cell reach the result straight from the input.
     assert got._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
+def _looks_up_shared_keys(df):
+    return any("/shared-keys-" in f for f in df.inputFiles())
+
+
+def test_amendments_are_sought_among_cells_with_several_rows(spark):
+    rows = fixtures.result_rows()
+    amended = (*rows[0][:7], None, *rows[0][8:])
+    got = amended_result_cells(spark.createDataFrame([*rows, rows[1], amended], ASSESSMENTS))
+    assert [(r["full_code"], r["grade_level"], r["n_rows"], r["n_versions"]) for r in got.collect()] == [
+        ("01I001105", "03", 2, 2)]
+    assert _looks_up_shared_keys(got)
