@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapmart.operators.repeats import mark_shared_keys
 from gapmart.plans.models import school_key
-from gapmart.plans.releases import ALL_COLUMNS
+from gapmart.plans.releases import ALL_COLUMNS, RESULT_CELL
 from gapmart.plans.schema import SCHOOL
 from gapmart.sources.tables import TableStore, stage
 
@@ -53,16 +54,20 @@ def curated_results(assessments: DataFrame) -> DataFrame:
     """One row per result with the values of its newest usable row.
 
     On equal publication times the highest ``advanced`` wins, then the highest
-    ``proficient``, with NULL lowest; ``n_rows`` counts the usable rows.
+    ``proficient``, with NULL lowest; ``n_rows`` counts the usable rows.  Only results
+    with several rows are grouped; a single row is its result's newest.
     """
     labels = stage(repaired_labels(assessments), "repaired-labels")
     usable = assessments.where(unusable_reason().isNull()).alias("a")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"l.{c}")) for c in LABEL_COLUMNS]
-    rows = usable.join(labels.alias("l"), same, "inner")
-    newest = F.max(F.struct(*[f"a.{c}" for c in ("published_at", "advanced", "proficient", "school_name",
-                                                  "district_name")])).alias("_newest")
-    return rows.groupBy("school_year", "full_code", *[F.col(f"_{c}").alias(c) for c in LABEL_COLUMNS]).agg(
-        newest, F.count(F.lit(1)).alias("n_rows")).select("*", "_newest.*").select(*CURATED_COLUMNS)
+    values = ("published_at", "advanced", "proficient", "school_name", "district_name")
+    rows = usable.join(labels.alias("l"), same, "inner").select(
+        "school_year", "full_code", *[F.col(f"_{c}").alias(c) for c in LABEL_COLUMNS], *values)
+    marked = mark_shared_keys(rows, RESULT_CELL)
+    alone = marked.where(~F.col("_shared")).withColumn("n_rows", F.lit(1).cast("long"))
+    newest = marked.where("_shared").groupBy(*RESULT_CELL).agg(
+        F.max(F.struct(*values)).alias("_newest"), F.count(F.lit(1)).alias("n_rows")).select("*", "_newest.*")
+    return alone.select(*CURATED_COLUMNS).unionByName(newest.select(*CURATED_COLUMNS))
 
 
 def curate_result_feed(store: TableStore, assessments: DataFrame) -> DataFrame:
