@@ -20,8 +20,12 @@ ALL_COLUMNS = tuple(f.name for f in ASSESSMENTS.fields)
 
 
 def duplicate_result_rows(assessments: DataFrame) -> DataFrame:
-    """Full rows published more than once in identical form (NULL equals NULL)."""
-    copies = assessments.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Full rows published more than once in identical form (NULL equals NULL).
+
+    Only rows that may have a copy are brought together.
+    """
+    repeated = mark_shared_keys(assessments.select(*ALL_COLUMNS), ALL_COLUMNS).where("_shared")
+    copies = repeated.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     return copies.where(F.col("n_copies") > 1).select(
         "school_year", "full_code", "education_agency_type", "indicator_subtype", "grade_level",
         "report_subgroup", "published_at", "n_copies")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from gapmart.operators.repeats import mark_shared_keys
-from gapmart.plans.releases import amended_result_cells, latest_published_results
+from gapmart.plans.curation import curated_results
+from gapmart.plans.releases import amended_result_cells, duplicate_result_rows, latest_published_results
 from gapmart.plans.schema import ASSESSMENTS
 from tests import fixtures
 
@@ -33,6 +34,14 @@ def _looks_up_shared_keys(df):
     return any("/shared-keys-" in f for f in df.inputFiles())
 
 
+def test_copies_are_sought_among_rows_that_may_have_one(spark):
+    rows = fixtures.result_rows()
+    got = duplicate_result_rows(spark.createDataFrame([*rows, rows[1], rows[5], rows[5]], ASSESSMENTS))
+    assert sorted((r["full_code"], r["grade_level"], r["n_copies"]) for r in got.collect()) == [
+        ("01I001105", "04", 2), ("02I002105", "03", 3)]
+    assert _looks_up_shared_keys(got)
+
+
 def test_amendments_are_sought_among_cells_with_several_rows(spark):
     rows = fixtures.result_rows()
     amended = (*rows[0][:7], None, *rows[0][8:])
@@ -40,3 +49,14 @@ def test_amendments_are_sought_among_cells_with_several_rows(spark):
     assert [(r["full_code"], r["grade_level"], r["n_rows"], r["n_versions"]) for r in got.collect()] == [
         ("01I001105", "03", 2, 2)]
     assert _looks_up_shared_keys(got)
+
+
+def test_only_results_with_several_rows_are_grouped(spark):
+    rows = fixtures.result_rows()
+    respelt = (*rows[0][:4], " ela ", "3", *rows[0][6:7], 12.0, *rows[0][8:])
+    got = curated_results(spark.createDataFrame([*rows, respelt], ASSESSMENTS))
+    found = {(r["full_code"], r["indicator_subtype"], r["grade_level"], r["report_subgroup"], r["education_agency_type"]):
+             (r["advanced"], r["n_rows"]) for r in got.collect()}
+    assert len(found) == len(rows) and found["01I001105", "ELA", "03", "All", "School"] == (12.0, 2)
+    assert sum(n for _, n in found.values()) == len(rows) + 1
+    assert _looks_up_shared_keys(got)
