@@ -49,7 +49,7 @@ def subgroup_proficiency_mart(roster: DataFrame, stg_assessments: DataFrame) ->
     """
     keys = ["school_year", "school_code", "subject", "subgroup"]
     expected = subgroup_enrollment_long(roster).select("*", explode_constants("subject", MART_SUBJECTS))
-    return coverage_mart(expected, subgroup_results(stg_assessments), keys).select(*SUBGROUP_MART_COLUMNS)
+    return coverage_mart(expected, subgroup_results(stg_assessments), keys, many_groups=True).select(*SUBGROUP_MART_COLUMNS)
 
 
 def impute_suppressed_rates(cells: DataFrame, district_width: int = 6) -> DataFrame:

@@ -8,7 +8,9 @@ import io
 from pyspark.sql import functions as F
 
 from gapmart.plans import audit, reports, runners
-from gapmart.plans.models import build_layers
+from gapmart.plans.extensions import subgroup_proficiency_mart
+from gapmart.plans.models import build_layers, stage_assessments
+from gapmart.plans.schema import GRADES
 
 
 def plan_text(df) -> str:
@@ -37,6 +39,18 @@ def test_mart_is_one_exchange_with_pushed_scope(spark, data_root):
     assert "Generate" in text and "Expand" in text
 
 
+def test_subgroup_rows_are_dealt_out_before_they_are_summed(spark):
+    """Summed first, a scan task would hold the sums of every subgroup of every school in its file."""
+    from tests import fixtures
+    a, _ = fixtures.tables(spark)
+    grades = ", ".join(f"gr_{g} long" for g in GRADES)
+    roster = spark.createDataFrame([("2023-24", "01A001", 5.0, "Migrant", *[1] * len(GRADES))],
+                                   f"school_year string, district_code string, school_code double, report_subgroup string, {grades}")
+    text = plan_text(subgroup_proficiency_mart(roster, stage_assessments(a)))
+    assert operators(text, "Exchange") == 1
+    assert "REPARTITION_BY_COL" in text and "ENSURE_REQUIREMENTS" not in text
+
+
 def test_no_python_udfs_in_the_pipeline(spark, data_root):
     lay = runners.layers(spark, f"{data_root}/sf0.001")
     for name in ("int_school_subject_grade", "school_subject_proficiency"):
